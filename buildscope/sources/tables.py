@@ -132,3 +132,24 @@ def read_evolving(spark: SparkSession, paths: list[str],
         df = df.select(*cols)
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def read_stream(spark: SparkSession, root: str, name: str,
+                schema: T.StructType | None = None, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` under ``root`` read as a file stream with its schema.
+
+    A table stored as one ``<name>.parquet`` file is watched through its
+    folder with a file-name filter (the file source needs a folder); a table
+    stored as a folder is watched directly, so new files dropped into it
+    arrive as new micro-batches.
+    """
+    declared = schema or schemas.ALL_TABLES[name]
+    path = table_path(root, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    reader = spark.readStream.schema(declared)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if "://" not in path and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
+            os.path.dirname(path))
+    return reader.parquet(path)
