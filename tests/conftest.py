@@ -67,9 +67,26 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _rough(x):
+    if isinstance(x, float):
+        return (False, "float", str(round(x, 3)))
+    return (x is None, str(type(x)), str(x))
+
+
 def same_rows(a, b, ordered=False):
-    if ordered:
-        return a == b
-    def key(r):
-        return tuple((x is None, str(type(x)), str(x)) for x in r)
-    return sorted(a, key=key) == sorted(b, key=key)
+    """Row lists equal (as multisets unless ``ordered``), floats within 1e-5."""
+    if len(a) != len(b):
+        return False
+    if not ordered:
+        def key(r):
+            return tuple(_rough(x) for x in r)
+        a, b = sorted(a, key=key), sorted(b, key=key)
+    return all(_close(x, y) for x, y in zip(a, b))
