@@ -45,20 +45,27 @@ def write_version(df: DataFrame, base: str, table: str, version: int) -> str:
     return path
 
 
-def latest_version(base: str, table: str) -> int | None:
-    """Highest committed version number of ``table`` under ``base`` (local or mounted)."""
+def latest_version(base: str, table: str, at_most: int | None = None) -> int | None:
+    """Highest committed version of ``table`` under ``base``, optionally ``<= at_most``.
+
+    Reading "the latest version at or before my own" lets a replayed batch
+    see exactly the state its first attempt saw.
+    """
     folder = _local(f"{base.rstrip('/')}/{table}")
     if not os.path.isdir(folder):
         return None
     versions = []
     for entry in os.listdir(folder):
         if entry.startswith("v=") and os.path.exists(os.path.join(folder, entry, "_SUCCESS")):
-            versions.append(int(entry[2:]))
+            v = int(entry[2:])
+            if at_most is None or v <= at_most:
+                versions.append(v)
     return max(versions) if versions else None
 
 
-def read_latest(spark: SparkSession, base: str, table: str, schema=None) -> DataFrame | None:
-    v = latest_version(base, table)
+def read_latest(spark: SparkSession, base: str, table: str, schema=None,
+                at_most: int | None = None) -> DataFrame | None:
+    v = latest_version(base, table, at_most)
     if v is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
