@@ -106,7 +106,7 @@ def parse_pushes(classified: DataFrame) -> DataFrame:
                     F.col("pipeline_id").alias("bound_pipeline_id")))
 
 
-def resolve_pipelines(pushes: DataFrame, pipelines: DataFrame):
+def resolve_pipelines(pushes: DataFrame, pipelines: DataFrame, base: int | None = None):
     """Get or create the pipeline of every push.
 
     ``pushes`` has seq, repo_url, repo_name, branch, bound_pipeline_id and
@@ -115,10 +115,22 @@ def resolve_pipelines(pushes: DataFrame, pipelines: DataFrame):
     key, named and dated after its first push by seq.  Pushes without
     repo_url or repo_name get no pipeline (created null).
 
+    New ids are ``base + first seq`` of the key; ``base`` defaults to the
+    greatest pipelines id.  A stream passes the base of its starting
+    snapshot, so keys created in different batches never collide and get
+    the same ids as a batch run over the whole feed; a later batch's push
+    to a pipeline an earlier batch created also reports created.
+
     Returns (resolved: seq, pipeline_id, created; new pipelines with
     first_seq).
     """
-    base = pipelines.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+    if base is None:
+        base_df = pipelines.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+        made_here = F.lit(False)
+    else:
+        base_df = pipelines.sparkSession.range(1).select(F.lit(int(base)).cast("long").alias("_base"))
+        # Pipelines above the starting base were created by this ingestion.
+        made_here = F.col("bound_pipeline_id").isNull() & (F.col("match_id") > F.lit(int(base)))
     existing = (pipelines.filter(F.col("repo_url").isNotNull() & F.col("branch").isNotNull())
                 .groupBy("repo_url", "branch").agg(F.min("id").alias("match_id")))
     usable = F.col("repo_url").isNotNull() & F.col("repo_name").isNotNull()
@@ -129,7 +141,7 @@ def resolve_pipelines(pushes: DataFrame, pipelines: DataFrame):
     new_keys = (looked.filter(needs_new)
                 .groupBy("repo_url", "branch")
                 .agg(F.min_by(F.struct("seq", "repo_name", "received_at"), F.col("seq")).alias("f"))
-                .crossJoin(base)
+                .crossJoin(base_df)
                 .select((F.col("_base") + F.col("f.seq")).alias("new_id"), "repo_url", "branch",
                         F.col("f.seq").alias("first_seq"), F.col("f.repo_name").alias("repo_name"),
                         F.col("f.received_at").alias("created_at")))
@@ -140,19 +152,23 @@ def resolve_pipelines(pushes: DataFrame, pipelines: DataFrame):
                         .otherwise(F.coalesce("bound_pipeline_id", "match_id", "new_id"))
                         .alias("pipeline_id"),
                         F.when(~F.col("_usable"), F.lit(None).cast("boolean"))
-                        .otherwise(needs_new).alias("created")))
+                        .otherwise(needs_new | made_here).alias("created")))
     new_pipes = new_keys.select(F.col("new_id").alias("id"), F.lit(None).cast("long").alias("user_id"),
                                 "repo_url", "repo_name", "branch", "created_at", "first_seq")
     return resolved, new_pipes
 
 
-def runs_from_pushes(pushes: DataFrame, resolved: DataFrame, runs: DataFrame):
+def runs_from_pushes(pushes: DataFrame, resolved: DataFrame, runs: DataFrame,
+                     base: int | None = None):
     """One pending run and job record per push with a pipeline.
 
     Returns (runs rows with seq, job records).  run_id = greatest run id of
     the snapshot + seq, so a replay of the same seq gets the same id.
     """
-    base = runs.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+    if base is None:
+        base = runs.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+    else:
+        base = runs.sparkSession.range(1).select(F.lit(int(base)).cast("long").alias("_base"))
     x = (pushes.join(resolved, "seq", "inner").filter(F.col("pipeline_id").isNotNull())
          .crossJoin(base))
     made = x.select("seq", (F.col("_base") + F.col("seq")).alias("run_id"), "pipeline_id",
@@ -166,7 +182,8 @@ def runs_from_pushes(pushes: DataFrame, resolved: DataFrame, runs: DataFrame):
 
 
 def ingest(raw: DataFrame, repos: DataFrame, pipelines: DataFrame, runs: DataFrame,
-           shared_secret: str = SHARED_SECRET) -> dict[str, DataFrame]:
+           shared_secret: str = SHARED_SECRET, pipeline_base: int | None = None,
+           run_base: int | None = None) -> dict[str, DataFrame]:
     """Whole ingestion of a batch of raw deliveries.
 
     Returns the per-delivery result (seq, verdict, reason, pipeline_id,
@@ -175,8 +192,8 @@ def ingest(raw: DataFrame, repos: DataFrame, pipelines: DataFrame, runs: DataFra
     """
     classified = classify_deliveries(verify_deliveries(lift_headers(raw), repos, shared_secret))
     pushes = parse_pushes(classified)
-    resolved, new_pipes = resolve_pipelines(pushes, pipelines)
-    new_runs, jobs = runs_from_pushes(pushes, resolved, runs)
+    resolved, new_pipes = resolve_pipelines(pushes, pipelines, pipeline_base)
+    new_runs, jobs = runs_from_pushes(pushes, resolved, runs, run_base)
     no_repo = pushes.filter(F.col("repo_url").isNull() | F.col("repo_name").isNull()) \
         .select("seq", F.lit(True).alias("_norepo"))
     result = (classified.select("seq", "verdict")
