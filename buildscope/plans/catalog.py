@@ -111,8 +111,9 @@ def connect_repos(spark: SparkSession, root: str, requests: DataFrame,
                      F.lit(None).cast("long").alias("bound_pipeline_id"),
                      F.to_timestamp_ntz(F.lit(at)).alias("received_at"))
     resolved, new_pipes = I.resolve_pipelines(keys, pipelines)
-    owned = new_pipes.join(ok.select("seq", "user_id"), new_pipes.first_seq == ok.seq, "left") \
-        .select("id", "user_id", "repo_url", "repo_name", "branch", "created_at")
+    owners = ok.select(F.col("seq").alias("first_seq"), "user_id")
+    owned = (new_pipes.drop("user_id").join(owners, "first_seq", "left")
+             .select("id", "user_id", "repo_url", "repo_name", "branch", "created_at"))
     base = repos.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
     added = (ok.join(resolved.select("seq", "pipeline_id"), "seq", "left").crossJoin(base)
              .select((F.col("_base") + F.col("seq")).alias("id"), "user_id",
