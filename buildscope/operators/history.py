@@ -177,7 +177,7 @@ LIMIT 20 OFFSET 0
 """
 
 RUN_LOGS_SQL = """
-SELECT run_id, id, line, logged_at FROM logs ORDER BY run_id, id
+SELECT run_id, id, line, logged_at FROM logs ORDER BY run_id NULLS FIRST, id
 """
 
 PROJECTS_BY_ID_SQL = """

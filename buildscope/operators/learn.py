@@ -88,9 +88,9 @@ def trigger_features(runs: DataFrame, pipelines: DataFrame, steps: DataFrame) ->
         F.when(F.col("a_n") > 0, F.col("a_secs") / F.col("a_n")).alias("f_actor_mean_secs"),
         F.when(F.col("p_n") > 0, F.col("p_lsecs") / F.col("p_n")).alias("f_pipe_mean_log"),
         F.when(F.col("a_n") > 0, F.col("a_lsecs") / F.col("a_n")).alias("f_actor_mean_log"),
-        (F.col("commit_sha") == "manual").cast("double").alias("f_manual"),
-        F.hour("triggered_at").cast("double").alias("f_hour"),
-        F.dayofweek("triggered_at").cast("double").alias("f_dow"),
+        F.coalesce((F.col("commit_sha") == "manual").cast("double"), F.lit(0.0)).alias("f_manual"),
+        F.coalesce(F.hour("triggered_at").cast("double"), F.lit(0.0)).alias("f_hour"),
+        F.coalesce(F.dayofweek("triggered_at").cast("double"), F.lit(0.0)).alias("f_dow"),
         F.coalesce("main_branch", F.lit(0.0)).alias("f_main"),
         F.coalesce("unowned", F.lit(0.0)).alias("f_unowned"))
 
