@@ -181,29 +181,41 @@ def runs_from_pushes(pushes: DataFrame, resolved: DataFrame, runs: DataFrame,
     return new_runs, jobs
 
 
-def ingest(raw: DataFrame, repos: DataFrame, pipelines: DataFrame, runs: DataFrame,
-           shared_secret: str = SHARED_SECRET, pipeline_base: int | None = None,
-           run_base: int | None = None) -> dict[str, DataFrame]:
-    """Whole ingestion of a batch of raw deliveries.
+def classify(raw: DataFrame, repos: DataFrame, shared_secret: str = SHARED_SECRET) -> DataFrame:
+    """Lift headers, verify signatures and classify every distinct delivery."""
+    return classify_deliveries(verify_deliveries(lift_headers(raw), repos, shared_secret))
+
+
+def ingest_classified(classified: DataFrame, pipelines: DataFrame, runs: DataFrame,
+                      pipeline_base: int | None = None, run_base: int | None = None,
+                      materialize=None) -> dict[str, DataFrame]:
+    """Ingestion after classification.
 
     Returns the per-delivery result (seq, verdict, reason, pipeline_id,
     created, run_id), the new pipelines, the new runs, the job records and
-    the quarantined deliveries.
+    the quarantined deliveries.  An accepted push without repo_url or
+    repo_name is rejected with reason no_repository.  ``materialize``, if
+    given, stores the resolved pushes once (e.g. as a written table) so the
+    outputs derived from them do not recompute the resolution.
     """
-    classified = classify_deliveries(verify_deliveries(lift_headers(raw), repos, shared_secret))
     pushes = parse_pushes(classified)
     resolved, new_pipes = resolve_pipelines(pushes, pipelines, pipeline_base)
     new_runs, jobs = runs_from_pushes(pushes, resolved, runs, run_base)
-    no_repo = pushes.filter(F.col("repo_url").isNull() | F.col("repo_name").isNull()) \
-        .select("seq", F.lit(True).alias("_norepo"))
+    accepted = (pushes.select("seq", "repo_url", "repo_name")
+                .join(resolved, "seq", "left")
+                .join(new_runs.drop("pipeline_id"), "seq", "left"))
+    if materialize is not None:
+        accepted = materialize(accepted)
+        new_runs = accepted.filter(F.col("run_id").isNotNull()).select(*new_runs.columns)
+        jobs = accepted.filter(F.col("run_id").isNotNull()).select(*jobs.columns)
+    no_repo = F.col("_in").isNotNull() & (F.col("repo_url").isNull() | F.col("repo_name").isNull())
     result = (classified.select("seq", "verdict")
-              .join(no_repo, "seq", "left")
-              .join(resolved, "seq", "left")
-              .join(new_runs.select("seq", "run_id"), "seq", "left"))
-    verdict = F.when(F.col("_norepo").isNotNull(), "rejected").otherwise(F.col("verdict"))
+              .join(accepted.select("seq", "repo_url", "repo_name", "pipeline_id", "created",
+                                    "run_id", F.lit(True).alias("_in")), "seq", "left"))
+    verdict = F.when(no_repo, "rejected").otherwise(F.col("verdict"))
     reason = (F.when(F.col("verdict") == "rejected", "bad_signature")
               .when(F.col("verdict") == "ignored", "not_push")
-              .when(F.col("_norepo").isNotNull(), "no_repository"))
+              .when(no_repo, "no_repository"))
     ok = verdict == "accepted"
     result = result.select(
         "seq", verdict.alias("verdict"), reason.alias("reason"),
@@ -217,6 +229,14 @@ def ingest(raw: DataFrame, repos: DataFrame, pipelines: DataFrame, runs: DataFra
             "jobs": jobs, "quarantine": quarantine}
 
 
+def ingest(raw: DataFrame, repos: DataFrame, pipelines: DataFrame, runs: DataFrame,
+           shared_secret: str = SHARED_SECRET, pipeline_base: int | None = None,
+           run_base: int | None = None) -> dict[str, DataFrame]:
+    """Whole ingestion of a batch of raw deliveries (see ``ingest_classified``)."""
+    return ingest_classified(classify(raw, repos, shared_secret), pipelines, runs,
+                             pipeline_base, run_base)
+
+
 def delivery_redeliveries(deliveries: DataFrame) -> DataFrame:
     """Delivery ids carried by more than one distinct seq."""
     d = deliveries.filter(F.col("delivery_id").isNotNull())

@@ -55,14 +55,21 @@ def _repeated(df: DataFrame, cols: list[str]) -> DataFrame:
     return present.join(dups, cols, "left_semi")
 
 
+def _null_breaches(df: DataFrame, name: str) -> DataFrame:
+    """Null primary keys and NOT NULL breaches of one table in a single scan."""
+    checks = [F.when(F.col("id").isNull(), F.lit("pk"))]
+    checks += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL.get(name, [])]
+    rules = F.filter(F.array(*checks), lambda r: r.isNotNull())
+    return (df.select("id", F.explode(rules).alias("rule"))
+            .select(F.lit(name).alias("table_name"), "rule", F.col("id").cast("long")))
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, rule, id) breach over the seven stored tables."""
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        parts.append(_tag(df.filter(F.col("id").isNull()), name, "pk"))
+        parts.append(_null_breaches(df, name))
         parts.append(_tag(_repeated(df.select("id"), ["id"]), name, "pk"))
-        for col in NOT_NULL.get(name, []):
-            parts.append(_tag(df.filter(F.col(col).isNull()), name, f"not_null:{col}"))
         for cols in UNIQUE.get(name, []):
             parts.append(_tag(_repeated(df.select("id", *cols), cols), name,
                               "unique:" + "+".join(cols)))

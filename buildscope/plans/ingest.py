@@ -52,16 +52,24 @@ def ingest_push_deliveries(spark: SparkSession, root: str, out: str | None = Non
                            raw: DataFrame | None = None) -> DataFrame:
     """Whole batch ingestion; writes next pipelines, new runs, jobs, quarantine.
 
-    Outputs go to ``out`` (a fresh work folder by default): the next
-    ``pipelines`` table, the appended ``runs`` rows, ``jobs`` and
-    ``quarantine``.  Every output is a pure function of the input tables,
-    so a rerun rewrites the same rows.  Returns the per-delivery result.
+    The classified deliveries (signatures checked once) are written first
+    and every output is derived from that stored copy.  Outputs go to
+    ``out`` (a fresh work folder by default): the next ``pipelines`` table,
+    the appended ``runs`` rows, ``jobs`` and ``quarantine``.  Every output is
+    a pure function of the input tables, so a rerun rewrites the same rows.
+    Returns the per-delivery result.
     """
     out = out or new_work_dir(spark, "ingest_push_deliveries")
     pipelines = read_table(spark, root, "pipelines")
-    parts = I.ingest(raw if raw is not None else read_table(spark, root, "deliveries"),
-                     read_table(spark, root, "github_repositories"), pipelines,
-                     read_table(spark, root, "runs"))
+    raw = raw if raw is not None else read_table(spark, root, "deliveries")
+    classified = write_result(spark, I.classify(raw, read_table(spark, root,
+                                                                "github_repositories")),
+                              "classified", f"{out}/classified")
+    def store(df: DataFrame) -> DataFrame:
+        return write_result(spark, df, "accepted", f"{out}/accepted")
+
+    parts = I.ingest_classified(classified, pipelines, read_table(spark, root, "runs"),
+                                materialize=store)
     result = write_result(spark, parts["result"], "result", f"{out}/result")
     pipelines.unionByName(parts["pipelines"]).write.mode("overwrite").parquet(
         f"{out}/pipelines.parquet")
