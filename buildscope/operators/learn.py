@@ -15,9 +15,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from buildscope.functions import columns as C
+from buildscope.operators.sequence import hour_block, running_last, running_sums
 
 TRAIN_BEFORE = "2024-03-11 00:00:00"
 SCORE_UNTIL = "2024-03-25 00:00:00"
@@ -26,8 +27,10 @@ SCORE_UNTIL = "2024-03-25 00:00:00"
 def _sweep(runs: DataFrame, key: str, outcome_events: DataFrame, prefix: str) -> DataFrame:
     """Running sums of outcome events known before each run's trigger, per ``key``.
 
-    ``outcome_events`` has (key, t, n, failed, secs).  Returns run_id with
-    <prefix>_n, <prefix>_failed, <prefix>_secs and <prefix>_last_failed.
+    ``outcome_events`` has (key, t, n, failed, secs, lsecs).  Triggers sort
+    before outcomes at the same instant.  The running values are computed in
+    hour blocks (see ``sequence``), so a busy key is spread over tasks.
+    Returns run_id with <prefix>_n, _failed, _secs, _lsecs and _last_failed.
     """
     q = runs.filter(F.col(key).isNotNull() & F.col("triggered_at").isNotNull()).select(
         F.col(key), F.col("triggered_at").alias("t"), F.lit(0).alias("_o"),
@@ -35,17 +38,16 @@ def _sweep(runs: DataFrame, key: str, outcome_events: DataFrame, prefix: str) ->
         F.lit(0.0).alias("secs"), F.lit(0.0).alias("lsecs"))
     o = outcome_events.select(key, "t", F.lit(1).alias("_o"), F.lit(None).cast("long")
                               .alias("run_id"), "n", "failed", "secs", "lsecs")
-    w = (Window.partitionBy(key).orderBy("t", "_o", "run_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ev = q.unionByName(o).select(
-        "run_id", "_o",
-        F.sum("n").over(w).alias(f"{prefix}_n"),
-        F.sum("failed").over(w).alias(f"{prefix}_failed"),
-        F.sum("secs").over(w).alias(f"{prefix}_secs"),
-        F.sum("lsecs").over(w).alias(f"{prefix}_lsecs"),
-        F.last(F.when(F.col("_o") == 1, F.col("failed")), ignorenulls=True).over(w)
-        .alias(f"{prefix}_last_failed"))
-    return ev.filter(F.col("_o") == 0).drop("_o")
+    ev = q.unionByName(o).withColumn("_f", F.when(F.col("_o") == 1, F.col("failed")))
+    order = [F.col("t"), F.col("_o"), F.col("run_id")]
+    block = hour_block("t")
+    ev = running_sums(ev, key, block, order,
+                      {f"{prefix}_n": "n", f"{prefix}_failed": "failed",
+                       f"{prefix}_secs": "secs", f"{prefix}_lsecs": "lsecs"})
+    ev = running_last(ev, key, block, order, "_f", f"{prefix}_last_failed")
+    return (ev.filter(F.col("_o") == 0)
+            .select("run_id", f"{prefix}_n", f"{prefix}_failed", f"{prefix}_secs",
+                    f"{prefix}_lsecs", f"{prefix}_last_failed"))
 
 
 def trigger_features(runs: DataFrame, pipelines: DataFrame, steps: DataFrame) -> DataFrame:

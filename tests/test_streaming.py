@@ -73,3 +73,28 @@ def test_run_stream_state_reopens(spark, tmp_path):
     got = {r.run_id: (r.lines, r.done) for r in
            feeds.run_stream_state(spark, channel, out=str(tmp_path / "s")).collect()}
     assert got == {1: (1, True), 2: (1, False), 3: (1, False)}
+
+
+def test_run_stream_state_matches_tables(spark, sf001, tmp_path):
+    import collections
+    from buildscope.plans import channel
+    logs = pq.read_table(f"{sf001}/logs.parquet").to_pylist()
+    current = PO.fold_run_events(spark, sf001).collect()
+    lines, stamps = collections.Counter(), collections.defaultdict(list)
+
+    def ms(ts):
+        return None if ts is None else ts.replace(microsecond=ts.microsecond // 1000 * 1000)
+    for r in logs:
+        lines[r["run_id"]] += 1
+        stamps[r["run_id"]].append((ms(r["logged_at"]), 0))
+    for r in current:
+        if r.status in ("success", "failed") and r.completed_at is not None:
+            stamps[r.id].append((ms(r.completed_at), 1))
+    want = {}
+    for run, items in stamps.items():
+        timed = [x for x in items if x[0] is not None]
+        last = max(timed) if timed else None
+        want[run] = (lines[run], last[0] if last else None, bool(last and last[1]))
+    got = {r.run_id: (r.lines, r.last_at.replace(tzinfo=None) if r.last_at else None, r.done)
+           for r in channel.run_stream_state(spark, sf001, out=str(tmp_path / "c")).collect()}
+    assert got == want
