@@ -118,6 +118,8 @@ def parse_config_text(file_name, content, loader=None):
     """(error, steps as JSON text) for one config document."""
     if content is None:
         return "no_config", None
+    if content.strip() == "":
+        return "empty_config", None
     try:
         if file_name.endswith(".json"):
             doc = json.loads(content)
@@ -126,7 +128,7 @@ def parse_config_text(file_name, content, loader=None):
             doc = yaml.load(content, Loader=loader or _yaml12_loader())
     except Exception:
         return "parse_error", None
-    if doc is None or (isinstance(doc, str) and doc.strip() == "" and not file_name.endswith(".json")):
+    if doc is None:
         return "empty_config", None
     steps = doc.get("steps") if isinstance(doc, dict) else None
     if steps is None:

@@ -15,6 +15,8 @@ YAML_OK = "name: x\non: push\nsteps:\n  - name: a\n    command: yes\n  - paralle
     (".pipeline.yml", "steps: [a\n", "parse_error", None),
     (".pipeline.yml", "", "empty_config", None),
     (".pipeline.json", "null", "empty_config", None),
+    (".pipeline.json", "  \n", "empty_config", None),
+    (".pipeline.yml", "# only a comment\n", "empty_config", None),
     (".pipeline.yml", "steps: 3\n", "bad_steps", None),
     (".pipeline.yml", "name: only\n", None, 0),
     (".pipeline.yml", "steps: null\n", None, 0),
