@@ -24,54 +24,55 @@ TRAIN_BEFORE = "2024-03-11 00:00:00"
 SCORE_UNTIL = "2024-03-25 00:00:00"
 
 
+VALUES = ["n", "failed", "secs", "lsecs", "sn", "sfailed"]
+
+
 def _sweep(runs: DataFrame, key: str, outcome_events: DataFrame, prefix: str) -> DataFrame:
     """Running sums of outcome events known before each run's trigger, per ``key``.
 
-    ``outcome_events`` has (key, t, n, failed, secs, lsecs).  Triggers sort
+    ``outcome_events`` has (key, t) and the VALUES columns.  Triggers sort
     before outcomes at the same instant.  The running values are computed in
     hour blocks (see ``sequence``), so a busy key is spread over tasks.
-    Returns run_id with <prefix>_n, _failed, _secs, _lsecs and _last_failed.
+    Returns run_id with <prefix>_<value> for each value and
+    <prefix>_last_failed, the outcome of the last run known before.
     """
     q = runs.filter(F.col(key).isNotNull() & F.col("triggered_at").isNotNull()).select(
         F.col(key), F.col("triggered_at").alias("t"), F.lit(0).alias("_o"),
-        F.col("id").alias("run_id"), F.lit(0).alias("n"), F.lit(0).alias("failed"),
-        F.lit(0.0).alias("secs"), F.lit(0.0).alias("lsecs"))
-    o = outcome_events.select(key, "t", F.lit(1).alias("_o"), F.lit(None).cast("long")
-                              .alias("run_id"), "n", "failed", "secs", "lsecs")
-    ev = q.unionByName(o).withColumn("_f", F.when(F.col("_o") == 1, F.col("failed")))
+        F.col("id").alias("run_id"), *[F.lit(0).alias(v) for v in VALUES])
+    o = outcome_events.select(key, "t", F.lit(1).alias("_o"),
+                              F.lit(None).cast("long").alias("run_id"), *VALUES)
+    ev = q.unionByName(o).withColumn("_f", F.when(F.col("n") == 1, F.col("failed")))
     order = [F.col("t"), F.col("_o"), F.col("run_id")]
     block = hour_block("t")
-    ev = running_sums(ev, key, block, order,
-                      {f"{prefix}_n": "n", f"{prefix}_failed": "failed",
-                       f"{prefix}_secs": "secs", f"{prefix}_lsecs": "lsecs"})
+    ev = running_sums(ev, key, block, order, {f"{prefix}_{v}": v for v in VALUES})
     ev = running_last(ev, key, block, order, "_f", f"{prefix}_last_failed")
     return (ev.filter(F.col("_o") == 0)
-            .select("run_id", f"{prefix}_n", f"{prefix}_failed", f"{prefix}_secs",
-                    f"{prefix}_lsecs", f"{prefix}_last_failed"))
+            .select("run_id", *[f"{prefix}_{v}" for v in VALUES], f"{prefix}_last_failed"))
 
 
 def trigger_features(runs: DataFrame, pipelines: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per run with features known at its triggered_at."""
     fin = runs.filter(F.col("status").isin("success", "failed") & F.col("completed_at").isNotNull())
-    secs = C.duration_seconds("triggered_at", "completed_at")
+    secs = F.coalesce(C.duration_seconds("triggered_at", "completed_at"), F.lit(0.0))
+    failed = (F.col("status") == "failed").cast("int")
     out_ev = fin.select("pipeline_id", "triggered_by", F.col("completed_at").alias("t"),
-                        F.lit(1).alias("n"), (F.col("status") == "failed").cast("int").alias("failed"),
-                        F.coalesce(secs, F.lit(0.0)).alias("secs"),
-                        F.log1p(F.greatest(F.coalesce(secs, F.lit(0.0)), F.lit(0.0))).alias("lsecs"))
+                        F.lit(1).alias("n"), failed.alias("failed"), secs.alias("secs"),
+                        F.log1p(F.greatest(secs, F.lit(0.0))).alias("lsecs"),
+                        F.lit(0).alias("sn"), F.lit(0).alias("sfailed"))
     step_ev = (steps.filter(F.col("completed_at").isNotNull())
                .join(runs.select(F.col("id").alias("run_id"), "pipeline_id"), "run_id")
-               .select("pipeline_id", F.col("completed_at").alias("t"), F.lit(1).alias("n"),
-                       (F.col("status") == "failed").cast("int").alias("failed"),
-                       F.lit(0.0).alias("secs"), F.lit(0.0).alias("lsecs")))
+               .select("pipeline_id", F.col("completed_at").alias("t"), F.lit(0).alias("n"),
+                       F.lit(0).alias("failed"), F.lit(0.0).alias("secs"),
+                       F.lit(0.0).alias("lsecs"), F.lit(1).alias("sn"),
+                       failed.alias("sfailed")))
     base = runs.select(F.col("id").alias("run_id"), "pipeline_id", "triggered_by", "triggered_at",
                        "commit_sha")
-    p = _sweep(runs, "pipeline_id", out_ev.drop("triggered_by"), "p")
+    p = _sweep(runs, "pipeline_id", out_ev.drop("triggered_by").unionByName(step_ev), "p")
     a = _sweep(runs, "triggered_by", out_ev.drop("pipeline_id"), "a")
-    s = _sweep(runs, "pipeline_id", step_ev, "s")
     pipe = pipelines.select(F.col("id").alias("pipeline_id"),
                             F.col("branch").isin("main", "master").cast("double").alias("main_branch"),
                             F.col("user_id").isNull().cast("double").alias("unowned"))
-    x = (base.join(p, "run_id", "left").join(a, "run_id", "left").join(s, "run_id", "left")
+    x = (base.join(p, "run_id", "left").join(a, "run_id", "left")
          .join(pipe, "pipeline_id", "left"))
 
     def rate(fail, n, prior=0.3, weight=2.0):
@@ -82,12 +83,10 @@ def trigger_features(runs: DataFrame, pipelines: DataFrame, steps: DataFrame) ->
         "run_id",
         rate("p_failed", "p_n").alias("f_pipe_rate"),
         rate("a_failed", "a_n").alias("f_actor_rate"),
-        rate("s_failed", "s_n", 0.1).alias("f_step_rate"),
+        rate("p_sfailed", "p_sn", 0.1).alias("f_step_rate"),
         F.coalesce(F.col("p_last_failed").cast("double"), F.lit(0.5)).alias("f_last_failed"),
         F.coalesce(F.col("a_last_failed").cast("double"), F.lit(0.5)).alias("f_actor_last"),
         F.log1p(F.coalesce(F.col("p_n"), F.lit(0)).cast("double")).alias("f_pipe_n"),
-        F.when(F.col("p_n") > 0, F.col("p_secs") / F.col("p_n")).alias("f_pipe_mean_secs"),
-        F.when(F.col("a_n") > 0, F.col("a_secs") / F.col("a_n")).alias("f_actor_mean_secs"),
         F.when(F.col("p_n") > 0, F.col("p_lsecs") / F.col("p_n")).alias("f_pipe_mean_log"),
         F.when(F.col("a_n") > 0, F.col("a_lsecs") / F.col("a_n")).alias("f_actor_mean_log"),
         F.coalesce((F.col("commit_sha") == "manual").cast("double"), F.lit(0.0)).alias("f_manual"),

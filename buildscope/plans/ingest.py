@@ -52,8 +52,8 @@ def ingest_push_deliveries(spark: SparkSession, root: str, out: str | None = Non
                            raw: DataFrame | None = None) -> DataFrame:
     """Whole batch ingestion; writes next pipelines, new runs, jobs, quarantine.
 
-    The classified deliveries (signatures checked once) are written first
-    and every output is derived from that stored copy.  Outputs go to
+    The classified deliveries (signatures checked once) and the resolved
+    pushes are persisted and every output is derived from those copies.  Outputs go to
     ``out`` (a fresh work folder by default): the next ``pipelines`` table,
     the appended ``runs`` rows, ``jobs`` and ``quarantine``.  Every output is
     a pure function of the input tables, so a rerun rewrites the same rows.
@@ -62,11 +62,12 @@ def ingest_push_deliveries(spark: SparkSession, root: str, out: str | None = Non
     out = out or new_work_dir(spark, "ingest_push_deliveries")
     pipelines = read_table(spark, root, "pipelines")
     raw = raw if raw is not None else read_table(spark, root, "deliveries")
-    classified = write_result(spark, I.classify(raw, read_table(spark, root,
-                                                                "github_repositories")),
-                              "classified", f"{out}/classified")
+    classified = I.classify(raw, read_table(spark, root, "github_repositories")).persist()
+    kept = [classified]
+
     def store(df: DataFrame) -> DataFrame:
-        return write_result(spark, df, "accepted", f"{out}/accepted")
+        kept.append(df.persist())
+        return kept[-1]
 
     parts = I.ingest_classified(classified, pipelines, read_table(spark, root, "runs"),
                                 materialize=store)
@@ -76,6 +77,8 @@ def ingest_push_deliveries(spark: SparkSession, root: str, out: str | None = Non
     parts["runs"].write.mode("overwrite").parquet(f"{out}/new_runs")
     parts["jobs"].write.mode("overwrite").parquet(f"{out}/jobs")
     parts["quarantine"].write.mode("overwrite").parquet(f"{out}/quarantine")
+    for df in kept:
+        df.unpersist()
     return result
 
 
