@@ -153,3 +153,35 @@ def read_stream(spark: SparkSession, root: str, name: str,
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
             os.path.dirname(path))
     return reader.parquet(path)
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str,
+                    properties: dict[str, str] | None = None,
+                    partition_column: str = "id", partitions: int = 0) -> DataFrame:
+    """Typed read of a stored table from a live database over JDBC.
+
+    Columns are typed by the declared schema (``customSchema``), and with
+    ``partitions`` > 0 the read is split into id ranges, one query per
+    partition, so a large table is not pulled through one connection.  The
+    JDBC driver must be on the classpath.
+    """
+    declared = schemas.STORED_TABLES[name]
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in declared.fields)
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", name)
+              .option("customSchema", custom))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partitions > 0:
+        bounds = (spark.read.format("jdbc").option("url", url)
+                  .option("query", f"SELECT min({partition_column}) AS lo, "
+                                   f"max({partition_column}) AS hi FROM {name}"))
+        for k, v in (properties or {}).items():
+            bounds = bounds.option(k, v)
+        lo, hi = bounds.load().first()
+        if lo is not None:
+            reader = (reader.option("partitionColumn", partition_column)
+                      .option("lowerBound", str(lo)).option("upperBound", str(hi))
+                      .option("numPartitions", str(partitions)))
+    df = reader.load()
+    check_schema(df.schema, declared, name)
+    return df.select(*declared.fieldNames())
