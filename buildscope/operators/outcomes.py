@@ -37,15 +37,20 @@ def run_event_state(events: DataFrame) -> DataFrame:
                  F.max_by(_when(term, F.col("ts")), _when(term, F.col("seq"))).alias("end_ts")))
 
 
-def merge_run_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two run states (e.g. stored state and a new micro-batch's)."""
-    u = a.unionByName(b)
-    return (u.groupBy("run_id")
+def reduce_run_state(states: DataFrame) -> DataFrame:
+    """One state row per run from any number of partial states (highest seq wins)."""
+    return (states.groupBy("run_id")
             .agg(F.max("last_seq").alias("_ls"),
                  F.max_by("last_status", "last_seq").alias("last_status"),
                  F.max("end_seq").alias("_es"),
                  F.max_by("end_ts", "end_seq").alias("end_ts"))
-            .withColumnRenamed("_ls", "last_seq").withColumnRenamed("_es", "end_seq"))
+            .select("run_id", F.col("_ls").alias("last_seq"), "last_status",
+                    F.col("_es").alias("end_seq"), "end_ts"))
+
+
+def merge_run_state(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two run states (e.g. stored state and a new micro-batch's)."""
+    return reduce_run_state(a.unionByName(b))
 
 
 def apply_run_state(runs: DataFrame, state: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Streaming jobs over the run event feed.
 
-* ``run_state_stream`` keeps the current runs table: a per-run state (last
-  event and last end by seq) is merged batch by batch and written as a new
-  version; the runs table is the snapshot joined to the latest state
-  (merge on read), so a batch rewrites state for runs, not the runs table.
+* ``run_state_stream`` keeps the current runs table: each batch appends the
+  per-run state (last event and last end by seq) of its events to a state
+  log; the runs table is the snapshot joined to the reduced state (merge on
+  read), so a batch writes in proportion to itself, not to the table.
 * ``run_event_windows`` counts state changes per hour and kind; late rows
   are counted because every batch adds to the stored per-(hour, kind, run)
   counts instead of closing windows by watermark.
 * ``live_metrics`` maintains the dashboard tables incrementally: each batch
   retracts the old contribution of the runs it touched and adds the new
-  one to additive (day, pipeline) partials.
+  one to a log of additive (day, pipeline) partials.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from buildscope.operators import outcomes as O
 from buildscope.plans.store import read_latest, write_version
 from buildscope.session import new_work_dir
 from buildscope.sources.tables import read_stream, read_table
-from buildscope.streaming.common import fresh_rows, read_batches, run_available, write_batch
+from buildscope.streaming.common import (StateLog, fresh_rows, read_batches, run_available,
+                                         write_batch)
 
-STATE_SCHEMA = "run_id long, last_seq long, last_status string, end_seq long, end_ts timestamp_ntz"
 
 
 def _events_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -32,26 +32,27 @@ def _events_stream(spark: SparkSession, source: str, max_files: int | None) -> D
 
 
 def run_state_stream(spark: SparkSession, root: str, out: str | None = None,
-                     source: str | None = None, max_files: int | None = 1) -> DataFrame:
+                     source: str | None = None, max_files: int | None = 1,
+                     compact_every: int = 20) -> DataFrame:
     """Keep the runs table current from the run event feed read as a stream.
 
     ``root`` holds the starting runs snapshot; ``source`` (default ``root``)
-    holds the feed.  Calling again with the same ``out`` resumes from the
-    checkpoint.  Returns the current runs table.
+    holds the feed.  Each batch appends the per-run state of its new events
+    to a state log; the current runs table is the snapshot joined to the
+    reduced state (merge on read).  Calling again with the same ``out``
+    resumes from the checkpoint.  Returns the current runs table.
     """
     out = out or new_work_dir(spark, "run_state_stream")
     runs = read_table(spark, root, "runs")
+    log = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = fresh_rows(batch, f"{out}/seen", batch_id)
-        delta = O.run_event_state(rows)
-        prev = read_latest(spark, out, "state", STATE_SCHEMA, at_most=batch_id)
-        state = delta if prev is None else O.merge_run_state(prev, delta)
-        write_version(state, out, "state", batch_id + 1)
+        log.add(O.run_event_state(rows), batch_id)
         rows.unpersist()
 
     run_available(_events_stream(spark, source or root, max_files), handle, f"{out}/_checkpoint")
-    state = read_latest(spark, out, "state", STATE_SCHEMA)
+    state = log.read()
     if state is None:
         return runs
     return O.apply_run_state(runs, state)
@@ -145,22 +146,26 @@ def top_from_partials(p: DataFrame, pipelines: DataFrame, k: int = 5) -> DataFra
 
 def live_metrics(spark: SparkSession, root: str, out: str | None = None,
                  source: str | None = None, as_of: str = "2024-03-31",
-                 max_files: int | None = 1) -> DataFrame:
+                 max_files: int | None = 1, compact_every: int = 20) -> DataFrame:
     """Maintain summary, daily counts, top pipelines and overview as events stream.
 
-    The starting partials come from the runs snapshot.  Each batch merges
-    its events into the run state, then for the runs it touched subtracts
-    their previous contribution and adds the new one, so a run that moves
-    failed -> running -> success counts once, with its final status.  The
+    The starting partials come from the runs snapshot.  Each batch appends
+    its new events' run state to a state log, then, for the runs it touched
+    only, appends to a partials log their previous contribution with a minus
+    sign and their new one with a plus sign, so a run that moves failed ->
+    running -> success counts once, with its final status.  Both logs are
+    reduced on read and compacted every ``compact_every`` batches.  The
     overview's latest run per pipeline is fixed by the snapshot (events do
-    not create runs); only its status follows the state.  Returns the
-    final summary row; the four tables are written under ``out``.
+    not create runs); only its status follows the state.  Returns the final
+    summary row; the four tables are written under ``out``.
     """
     out = out or new_work_dir(spark, "live_metrics")
     runs = read_table(spark, root, "runs")
     pipelines = read_table(spark, root, "pipelines")
-    if read_latest(spark, out, "partials") is None:
-        write_version(_fold_partials(_contrib(runs, 1)), out, "partials", 0)
+    states = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every)
+    partials = StateLog(spark, f"{out}/partials", _fold_partials, compact_every)
+    partials.start(_fold_partials(_contrib(runs, 1)))
+    if read_latest(spark, out, "latest") is None:
         latest = (runs.filter(F.col("pipeline_id").isNotNull()).groupBy("pipeline_id")
                   .agg(F.count(F.lit(1)).alias("total_runs"),
                        F.max_by("id", M.latest_run_key()).alias("last_run_id")))
@@ -168,23 +173,24 @@ def live_metrics(spark: SparkSession, root: str, out: str | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = fresh_rows(batch, f"{out}/seen", batch_id)
-        delta = O.run_event_state(rows)
-        prev_state = read_latest(spark, out, "state", STATE_SCHEMA, at_most=batch_id)
-        state = delta if prev_state is None else O.merge_run_state(prev_state, delta)
+        delta = O.run_event_state(rows).cache()
         touched = delta.select(F.col("run_id").alias("id"))
         before_runs = runs.join(touched, "id", "left_semi")
-        before = before_runs if prev_state is None else O.apply_run_state(before_runs, prev_state)
-        after = O.apply_run_state(before_runs, state)
-        parts = read_latest(spark, out, "partials", at_most=batch_id)
-        new_parts = _fold_partials(parts.unionByName(_contrib(before, -1))
-                                   .unionByName(_contrib(after, 1)))
-        write_version(state, out, "state", batch_id + 1)
-        write_version(new_parts, out, "partials", batch_id + 1)
+        prev = states.read(at_most=batch_id - 1)
+        if prev is not None:
+            prev = prev.join(delta.select("run_id"), "run_id", "left_semi")
+        before = before_runs if prev is None else O.apply_run_state(before_runs, prev)
+        now = delta if prev is None else O.merge_run_state(prev, delta)
+        after = O.apply_run_state(before_runs, now)
+        change = _fold_partials(_contrib(before, -1).unionByName(_contrib(after, 1)))
+        partials.add(change, batch_id)
+        states.add(delta, batch_id)
+        delta.unpersist()
         rows.unpersist()
 
     run_available(_events_stream(spark, source or root, max_files), handle, f"{out}/_checkpoint")
-    parts = read_latest(spark, out, "partials")
-    state = read_latest(spark, out, "state", STATE_SCHEMA)
+    parts = partials.read()
+    state = states.read()
     current = runs if state is None else O.apply_run_state(runs, state)
     latest = read_latest(spark, out, "latest")
     overview = (pipelines.join(latest.withColumnRenamed("pipeline_id", "id"), "id", "left")
