@@ -283,3 +283,53 @@ SELECT run_id, attempt, stage_no, CAST(count(DISTINCT step_id) AS BIGINT) AS mem
        bool_or(par) AS is_parallel
 FROM m GROUP BY run_id, attempt, stage_no
 """
+
+
+def unknown_run_report(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per event kind: events naming runs that exist nowhere, and how many runs."""
+    _, unknown = fold_run_events(runs, events)
+    return (unknown.groupBy("kind")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("run_id").alias("runs"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def retry_report(attempts: DataFrame, outcomes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs the worker started more than once: attempts, crashes and how it ended.
+
+    final_outcome is the outcome of the highest ended attempt; still_open is
+    true when the last attempt has not ended.
+    """
+    per = (attempts.groupBy("run_id")
+           .agg(F.count(F.lit(1)).alias("attempts"),
+                F.count(F.when(F.col("ended_by") == "crashed", 1)).alias("crashes"),
+                F.max_by(F.col("ended_by").isNull(), "attempt").alias("still_open"))
+           .filter(F.col("attempts") > 1))
+    last = outcomes.groupBy("run_id").agg(F.max_by("outcome", "attempt").alias("final_outcome"))
+    r = runs.select(F.col("id").alias("run_id"), "pipeline_id", "status")
+    return (per.join(last, "run_id", "left").join(r, "run_id", "left")
+            .select("run_id", "pipeline_id", "attempts", "crashes", "still_open",
+                    "final_outcome", F.col("status").alias("recorded_status")))
+
+
+def stage_duration_profile(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per pipeline and declared stage: executions, failure share and durations.
+
+    A stage execution is one (run, attempt, stage); its duration runs from the
+    first member start to the last member end.  p50 is approximate.
+    """
+    ev = events.dropDuplicates(["seq"])
+    st = (ev.groupBy("run_id", "attempt", "stage_no")
+          .agg(F.min(F.when(F.col("kind") == "started", F.col("ts"))).alias("_s"),
+               F.max(F.when(F.col("kind").isin(*STEP_END), F.col("ts"))).alias("_e"),
+               F.max((F.col("kind") == "errored") | ((F.col("kind") == "exited")
+                                                     & ~F.col("exit_code").eqNullSafe(0)))
+               .alias("_bad")))
+    r = runs.select(F.col("id").alias("run_id"), "pipeline_id")
+    secs = C.duration_seconds("_s", "_e")
+    return (st.join(r, "run_id", "inner").filter(F.col("pipeline_id").isNotNull())
+            .groupBy("pipeline_id", "stage_no")
+            .agg(F.count(F.lit(1)).alias("executions"),
+                 F.count(F.when(F.col("_bad"), 1)).alias("failures"),
+                 F.avg(secs).alias("avg_seconds"),
+                 F.percentile_approx(secs, 0.5, 1000).alias("p50_seconds"),
+                 F.max(secs).alias("max_seconds")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from buildscope.operators import configs as K
 from buildscope.operators import outcomes as O
@@ -93,7 +93,20 @@ def image_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_run_events(spark: SparkSession, root: str) -> DataFrame:
-    """Events naming runs that exist nowhere (the fold's quarantine)."""
-    _, unknown = O.fold_run_events(read_table(spark, root, "runs"),
-                                   read_table(spark, root, "run_events"))
-    return unknown.select("seq", "run_id", "kind", "status", "ts").orderBy(F.col("seq"))
+    """Per kind, run events naming runs that exist nowhere (the fold's quarantine)."""
+    return O.unknown_run_report(read_table(spark, root, "runs"),
+                                read_table(spark, root, "run_events"))
+
+
+def retry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Runs started more than once by the worker, with crashes and final outcome."""
+    events = read_table(spark, root, "run_events")
+    attempts = O.run_attempts(events)
+    outcomes = O.run_outcomes(attempts, O.stage_outcomes(read_table(spark, root, "step_events")))
+    return O.retry_report(attempts, outcomes, read_table(spark, root, "runs"))
+
+
+def stage_duration_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per pipeline and stage: executions, failures and durations from step events."""
+    return O.stage_duration_profile(read_table(spark, root, "step_events"),
+                                    read_table(spark, root, "runs"))

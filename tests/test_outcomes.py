@@ -100,3 +100,32 @@ def test_fold_steps(spark):
            for r in O.fold_step_events(steps, se).collect()}
     assert got == {100: ("failed", 2, t(0), t(3), "a"), 200: ("running", None, t(4), None, "b"),
                    300: ("failed", None, None, t(5), "e")}
+
+
+def test_retry_and_unknown_reports(spark):
+    runs = spark.createDataFrame([(5, 1, "a", "success", t(0), t(4), "dev")], RUNS)
+    ev = spark.createDataFrame([
+        (1, 5, "started", "running", t(1)), (2, 5, "crashed", "failed", t(2)),
+        (3, 5, "started", "running", t(3)), (4, 5, "finished", "success", t(4)),
+        (5, 8, "created", "pending", t(1)), (6, 8, "started", "running", t(2)),
+    ], RUN_EVENTS)
+    attempts = O.run_attempts(ev)
+    outcomes = O.run_outcomes(attempts, O.stage_outcomes(_steps(spark, [])))
+    rep = O.retry_report(attempts, outcomes, runs).collect()
+    assert [(r.run_id, r.attempts, r.crashes, r.still_open, r.final_outcome) for r in rep] == \
+        [(5, 2, 1, False, "success")]
+    unknown = {r.kind: (r.events, r.runs) for r in O.unknown_run_report(runs, ev).collect()}
+    assert unknown == {"created": (1, 1), "started": (1, 1)}
+
+
+def test_stage_profile(spark):
+    se = _steps(spark, [
+        (1, 100, 1, 1, 0, 0, True, "u", "c", "started", None, t(1)),
+        (2, 101, 1, 1, 0, 1, True, "v", "c", "started", None, t(2)),
+        (3, 100, 1, 1, 0, 0, True, "u", "c", "exited", 0, t(4)),
+        (4, 101, 1, 1, 0, 1, True, "v", "c", "exited", 1, t(5)),
+    ])
+    runs = spark.createDataFrame([(1, 7, "a", "failed", t(0), t(6), "dev")], RUNS)
+    got = O.stage_duration_profile(se, runs).collect()
+    assert [(r.pipeline_id, r.stage_no, r.executions, r.failures, r.max_seconds) for r in got] == \
+        [(7, 0, 1, 1, 240.0)]
