@@ -188,12 +188,14 @@ def validate_connections(requests: DataFrame, integrations: DataFrame,
     missing_fields (owner, name, full_name or clone_url null or empty),
     no_integration (the user has no code-host link), already_connected
     (the user already has that github_repo_id, stored or earlier in the
-    batch by seq), else accepted.
+    batch by seq), else accepted.  The link attached is always the user's
+    own (lowest-id) integration, whatever the request claims.
     """
     links = integrations.select("user_id", F.col("id").alias("github_integration_id")) \
         .groupBy("user_id").agg(F.min("github_integration_id").alias("github_integration_id"))
     stored = repos.select("user_id", "github_repo_id", F.lit(True).alias("_stored")) \
         .dropDuplicates(["user_id", "github_repo_id"])
+    requests = requests.drop("github_integration_id")
     first = requests.groupBy("user_id", "github_repo_id").agg(F.min("seq").alias("_first"))
     x = (requests.join(links, "user_id", "left")
          .join(stored, ["user_id", "github_repo_id"], "left")

@@ -191,3 +191,16 @@ def test_display_lines(spark, sf001):
     want = {k: "  " + (f"[{parallel[r.step_id]}] " if r.step_id in parallel else "") + r.line
             for k, r in lines.items()}
     assert got == want
+
+
+def test_push_activity_daily(spark, sf001):
+    want = collections.defaultdict(lambda: [0, set(), set()])
+    for p in _pushes(sf001):
+        w = want[(p["repo_name"], p["received_at"].date())]
+        w[0] += 1
+        if p["commit_sha"] is not None:
+            w[1].add(p["commit_sha"])
+        w[2].add(p["triggered_by"])
+    got = {(r.repo_name, r.day): (r.pushes, r.commits, r.pushers)
+           for r in PI.push_activity_daily(spark, sf001).collect()}
+    assert got == {k: (v[0], len(v[1]), len(v[2])) for k, v in want.items()}

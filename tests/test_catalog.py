@@ -91,3 +91,39 @@ def test_connections_claims_and_catalog(spark):
     cat = [(r.github_repo_id, r.owner, r.default_branch, r.private)
            for r in K.repo_catalog(pages).orderBy("github_repo_id").collect()]
     assert cat == [(7, "o", "main", False), (8, "o", "main", False)]
+
+
+def test_connect_repos_binds_pipelines(spark, tmp_path):
+    from buildscope.plans import catalog as P
+    from buildscope.plans import history as H
+    root = tmp_path / "root"
+    repos = _repos(spark, [(1, 10, 100, 7, "o", "r", "o/r", "u7", "main", False, 5, "s", 3, T0)])
+    links = spark.createDataFrame([(100, 10, 1, "o", None, None, "t", T0, T0)], INTEGRATIONS)
+    pipes = spark.createDataFrame([(3, None, "u7", "o/r", "main", T0),
+                                   (4, None, "u8", "o/s", "main", T0)],
+                                  "id long, user_id long, repo_url string, repo_name string, "
+                                  "branch string, created_at timestamp_ntz")
+    runs = spark.createDataFrame([(50, 3, "a", "success", T0, T0, "x")],
+                                 "id long, pipeline_id long, commit_sha string, status string, "
+                                 "triggered_at timestamp_ntz, completed_at timestamp_ntz, "
+                                 "triggered_by string")
+    for name, df in [("github_repositories", repos), ("github_integrations", links),
+                     ("pipelines", pipes), ("runs", runs)]:
+        df.write.parquet(str(root / f"{name}.parquet"))
+    # Made-up connection requests for the test (secrets are placeholders).
+    req = spark.createDataFrame(
+        [(1, 10, 100, 8, "o", "s", "o/s", "u8", "", None, None, "x" * 64),
+         (2, 10, 100, 9, "o", "t", "o/t", "u9", "dev", True, 6, "y" * 64)],
+        "seq long, user_id long, github_integration_id long, github_repo_id long, owner string, "
+        "name string, full_name string, clone_url string, default_branch string, "
+        "private boolean, webhook_id long, webhook_secret string")
+    out = str(tmp_path / "out")
+    added = {r.github_repo_id: r for r in P.connect_repos(spark, str(root), req, out=out).collect()}
+    assert (added[8].pipeline_id, added[8].default_branch, added[8].private) == (4, "main", False)
+    assert added[9].pipeline_id == 4 + 2 and added[9].id == 1 + 2
+    new_pipes = {r.id: r.user_id for r in spark.read.parquet(f"{out}/pipelines.parquet").collect()}
+    assert new_pipes == {3: None, 4: None, 6: 10}
+    requests = spark.createDataFrame([(1, 3), (2, 999)], "seq long, pipeline_id long")
+    made = H.manual_runs(spark, str(root), requests, out=str(tmp_path / "m")).collect()
+    assert [(r.run_id, r.pipeline_id, r.commit_sha, r.triggered_by, r.status) for r in made] == \
+        [(51, 3, "manual", "manual", "pending")]

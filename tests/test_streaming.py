@@ -98,3 +98,43 @@ def test_run_stream_state_matches_tables(spark, sf001, tmp_path):
     got = {r.run_id: (r.lines, r.last_at.replace(tzinfo=None) if r.last_at else None, r.done)
            for r in channel.run_stream_state(spark, sf001, out=str(tmp_path / "c")).collect()}
     assert got == want
+
+
+def test_run_event_windows_counts_late_rows(spark, sf001, tmp_path):
+    import collections
+    got = _twice(tmp_path, sf001, ["run_events"],
+                 lambda s, o: runs.run_event_windows(spark, s, out=o))
+    events, seen = collections.Counter(), collections.defaultdict(set)
+    done = set()
+    for r in pq.read_table(f"{sf001}/run_events.parquet").to_pylist():
+        if r["seq"] in done:
+            continue
+        done.add(r["seq"])
+        key = (r["ts"].replace(minute=0, second=0, microsecond=0), r["kind"])
+        events[key] += 1
+        seen[key].add(r["run_id"])
+    want = {k: (events[k], len(seen[k])) for k in events}
+    assert {(r.window_start, r.kind): (r.events, r.runs) for r in got.collect()} == want
+
+
+def test_live_metrics_equal_batch_reports(spark, sf001, tmp_path):
+    from buildscope.operators import metrics as M
+    _twice(tmp_path, sf001, ["run_events"],
+           lambda s, o: runs.live_metrics(spark, sf001, out=o, source=s, compact_every=1))
+    tables = runs.live_metrics_tables(spark, str(tmp_path / "out"))
+    current = PO.fold_run_events(spark, sf001)
+    pipes = spark.read.parquet(f"{sf001}/pipelines.parquet")
+    assert rows_of_spark(tables["summary"]) == rows_of_spark(M.run_summary(current))
+    assert rows_of_spark(tables["daily"]) == rows_of_spark(M.runs_per_day(current, "2024-03-31"))
+    assert rows_of_spark(tables["top"]) == rows_of_spark(M.top_projects(pipes, current))
+    assert same_rows(rows_of_spark(tables["overview"]),
+                     rows_of_spark(M.project_overview(pipes, current)))
+
+
+def test_tail_runs_keeps_output_lines(spark, sf001, tmp_path):
+    from buildscope.plans import channel
+    want = sorted((r["run_id"], r["line"]) for r in pq.read_table(f"{sf001}/logs.parquet")
+                  .to_pylist() if r["run_id"] in (1, 2) and r["line"] not in ("", "__PIPELINE_DONE__"))
+    got = sorted((r.run_id, r.line) for r in
+                 channel.tail_runs(spark, sf001, [1, 2], out=str(tmp_path / "t")).collect())
+    assert got == want
