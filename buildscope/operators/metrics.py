@@ -64,6 +64,7 @@ def runs_per_day(runs: DataFrame, as_of: str = "2024-03-31", days: int = 30) ->
     """
     start = F.date_sub(F.to_date(F.lit(as_of)), days - 1).cast("timestamp_ntz")
     stop = F.date_add(F.to_date(F.lit(as_of)), 1).cast("timestamp_ntz")
+    runs = _days(runs, start, F.to_date(F.lit(as_of)))
     per_day = (runs.filter((F.col("triggered_at") >= start) & (F.col("triggered_at") < stop))
                .groupBy(F.to_date("triggered_at").alias("day"))
                .agg(*_counts()))
@@ -83,6 +84,7 @@ def duration_trend(runs: DataFrame, as_of: str = "2024-03-31", days: int = 30) -
     completed_at has a null mean.
     """
     dur = C.duration_micros("triggered_at", "completed_at")
+    runs = _days(runs, F.date_sub(F.to_date(F.lit(as_of)), days), None)
     return (runs.filter(F.col("status").isin(*FINISHED) & C.since_days("triggered_at", as_of, days))
             .groupBy(F.to_date("triggered_at").alias("day"))
             .agg(F.count(dur).alias("n"), F.sum(dur.cast("decimal(38,0)")).alias("s"))
@@ -91,6 +93,17 @@ def duration_trend(runs: DataFrame, as_of: str = "2024-03-31", days: int = 30) -
             .orderBy("date"))
 
 
+def _days(runs: DataFrame, start, last_day) -> DataFrame:
+    """Matching ``day`` bounds for runs stored partitioned by day (partition pruning)."""
+    if "day" not in runs.columns:
+        return runs
+    if start is not None:
+        runs = runs.filter(F.col("day") >= F.to_date(start))
+    if last_day is not None:
+        runs = runs.filter(F.col("day") <= last_day)
+    return runs
+
+
 def runs_by_pipeline(runs: DataFrame) -> DataFrame:
     """Per pipeline_id: total, success and failed run counts."""
     return (runs.filter(F.col("pipeline_id").isNotNull())
