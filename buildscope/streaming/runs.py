@@ -44,7 +44,8 @@ def run_state_stream(spark: SparkSession, root: str, out: str | None = None,
     """
     out = out or new_work_dir(spark, "run_state_stream")
     runs = read_table(spark, root, "runs")
-    log = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every)
+    log = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every,
+                   block_col="run_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = fresh_rows(batch, f"{out}/seen", batch_id)
@@ -162,7 +163,8 @@ def live_metrics(spark: SparkSession, root: str, out: str | None = None,
     out = out or new_work_dir(spark, "live_metrics")
     runs = read_table(spark, root, "runs")
     pipelines = read_table(spark, root, "pipelines")
-    states = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every)
+    states = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every,
+                      block_col="run_id")
     partials = StateLog(spark, f"{out}/partials", _fold_partials, compact_every)
     partials.start(_fold_partials(_contrib(runs, 1)))
     if read_latest(spark, out, "latest") is None:
@@ -176,7 +178,7 @@ def live_metrics(spark: SparkSession, root: str, out: str | None = None,
         delta = O.run_event_state(rows).cache()
         touched = delta.select(F.col("run_id").alias("id"))
         before_runs = runs.join(touched, "id", "left_semi")
-        prev = states.read(at_most=batch_id - 1)
+        prev = states.read(at_most=batch_id - 1, blocks=states.blocks_of(delta))
         if prev is not None:
             prev = prev.join(delta.select("run_id"), "run_id", "left_semi")
         before = before_runs if prev is None else O.apply_run_state(before_runs, prev)
