@@ -162,33 +162,85 @@ def project_health(pipelines: DataFrame, runs: DataFrame) -> DataFrame:
                     rate.alias("success_rate"), C.health_band(rate).alias("band")))
 
 
-def metrics_report(pipelines: DataFrame, runs: DataFrame, as_of: str = "2024-03-31") -> DataFrame:
+def _report_partials(runs: DataFrame) -> DataFrame:
+    """One scan of runs aggregated by grouping sets: all runs, per day, per pipeline.
+
+    ``_g`` tells the sets apart (0 all, 1 day, 2 pipeline).  Partial
+    aggregation runs before the single shuffle.
+    """
+    dur = C.duration_micros("triggered_at", "completed_at")
+    fin = F.col("status").isin(*FINISHED)
+    s = F.col("status")
+    x = runs.select(F.to_date("triggered_at").alias("day"), "pipeline_id",
+                    F.lit(1).alias("one"),
+                    F.when(s == "success", 1).otherwise(0).alias("ok"),
+                    F.when(s == "failed", 1).otherwise(0).alias("ko"),
+                    F.when(s.isin("pending", "running"), 1).otherwise(0).alias("wait"),
+                    F.when(dur.isNotNull(), 1).otherwise(0).alias("timed"),
+                    dur.cast("decimal(38,0)").alias("dur"),
+                    F.when(fin & dur.isNotNull(), 1).otherwise(0).alias("fin_timed"),
+                    F.when(fin, dur).cast("decimal(38,0)").alias("fin_dur"),
+                    F.when(fin, 1).otherwise(0).alias("fin"))
+    return (x.groupingSets([[], ["day"], ["pipeline_id"]], "day", "pipeline_id")
+            .agg(F.sum("one").alias("total"), F.sum("ok").alias("success"),
+                 F.sum("ko").alias("failed"), F.sum("wait").alias("pending"),
+                 F.sum("timed").alias("dur_n"), F.sum("dur").alias("dur_sum"),
+                 F.sum("fin").alias("fin_n"), F.sum("fin_timed").alias("fin_dur_n"),
+                 F.sum("fin_dur").alias("fin_dur_sum"),
+                 F.grouping_id().alias("_gid"))
+            .withColumn("_g", F.when(F.col("_gid") == 3, 0).when(F.col("_gid") == 1, 1)
+                        .otherwise(2)))
+
+
+def metrics_report(pipelines: DataFrame, runs: DataFrame, as_of: str = "2024-03-31",
+                   materialize=None) -> DataFrame:
     """The dashboard's metrics document as one JSON value.
 
-    All four parts read the same ``runs`` DataFrame, so they see one snapshot.
-    The three lists are bounded (30 days, 31 days, 5 pipelines), so gathering
-    each into an array is safe.
+    All four parts come from one aggregation of ``runs`` (grouping sets over
+    all runs, per day and per pipeline), so they see one snapshot.  Each part
+    prunes different columns, so Spark would plan one scan per part;
+    ``materialize`` (e.g. writing the partials) makes the table be read
+    once.  The three lists are bounded (30 days, 31 days, 5 pipelines), so
+    gathering each into an array is safe.
     """
-    summary = run_summary(runs).select(F.struct(
-        F.col("total_runs").alias("totalRuns"),
-        F.col("success_count").alias("successCount"),
-        F.col("failed_count").alias("failedCount"),
-        F.col("pending_count").alias("pendingCount"),
-        F.col("success_rate").alias("successRate"),
-        F.col("avg_duration_seconds").alias("avgDurationSeconds")).alias("summary"))
-
-    def ordered(df: DataFrame, order_col: str, fields, name: str) -> DataFrame:
-        item = F.struct(F.col(order_col).alias("_o"), F.struct(*fields).alias("v"))
+    parts = _report_partials(runs)
+    if materialize is not None:
+        parts = materialize(parts)
+
+    def n(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+    summary = parts.filter(F.col("_g") == 0).select(F.struct(
+        n("total").alias("totalRuns"), n("success").alias("successCount"),
+        n("failed").alias("failedCount"), n("pending").alias("pendingCount"),
+        C.success_rate(n("success"), n("failed")).alias("successRate"),
+        F.when(n("dur_n") > 0, C.mean_seconds_rounded("dur_sum", "dur_n"))
+        .otherwise(F.lit(0).cast("long")).alias("avgDurationSeconds")).alias("summary"))
+    end = F.to_date(F.lit(as_of))
+    per_day = parts.filter((F.col("_g") == 1) & F.col("day").isNotNull())
+    daily_rows = (_calendar(runs, as_of, 30)
+                  .join(F.broadcast(per_day.filter((F.col("day") >= F.date_sub(end, 29))
+                                                   & (F.col("day") <= end))), "day", "left"))
+
+    def ordered(df: DataFrame, order_col, fields, name: str) -> DataFrame:
+        item = F.struct(order_col.alias("_o"), F.struct(*fields).alias("v"))
         return df.agg(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]).alias(name))
 
-    daily = ordered(runs_per_day(runs, as_of), "date",
-                    [F.col("date"), F.col("total"), F.col("success"), F.col("failed")],
-                    "runsPerDay")
-    trend = ordered(duration_trend(runs, as_of), "date",
-                    [F.col("date"), F.col("avg_seconds").alias("avgSeconds")], "durationTrend")
-    top = top_projects(pipelines, runs, 5).withColumn(
-        "rank_key", F.struct(-F.col("total_runs"), F.col("pipeline_id")))
-    top = ordered(top, "rank_key",
+    daily = ordered(daily_rows, F.col("day"),
+                    [F.date_format("day", "yyyy-MM-dd").alias("date"), n("total").alias("total"),
+                     n("success").alias("success"), n("failed").alias("failed")], "runsPerDay")
+    trend_rows = per_day.filter((F.col("day") >= F.date_sub(end, 30)) & (F.col("fin_n") > 0))
+    trend = ordered(trend_rows, F.col("day"),
+                    [F.date_format("day", "yyyy-MM-dd").alias("date"),
+                     F.when(F.col("fin_dur_n") > 0,
+                            C.mean_seconds_rounded("fin_dur_sum", "fin_dur_n")).alias("avgSeconds")],
+                    "durationTrend")
+    per_pipe = parts.filter((F.col("_g") == 2) & F.col("pipeline_id").isNotNull())
+    top_rows = (pipelines.select(F.col("id").alias("pipeline_id"), "repo_name", "branch")
+                .join(per_pipe, "pipeline_id", "left")
+                .select("pipeline_id", "repo_name", "branch", n("total").alias("total_runs"),
+                        C.success_rate(n("success"), n("failed")).alias("success_rate"))
+                .orderBy(F.col("total_runs").desc(), F.col("pipeline_id").asc()).limit(5))
+    top = ordered(top_rows, F.struct(-F.col("total_runs"), F.col("pipeline_id")),
                   [F.col("pipeline_id").alias("pipelineId"), F.col("repo_name").alias("repoName"),
                    F.col("branch"), F.col("total_runs").alias("totalRuns"),
                    F.col("success_rate").alias("successRate")], "topPipelines")

@@ -35,11 +35,18 @@ def project_health(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, root: str, as_of: str = "2024-03-31",
                    out: str | None = None) -> DataFrame:
-    """Build the metrics document from one snapshot of runs and write it.
+    """Build the metrics document from one scan of runs and write it.
 
-    The document is written as JSON text to ``out`` (a fresh folder under
-    the shared work folder by default) and returned from there.
+    The grouping-set partials are written first (the single scan), then the
+    document is built from them and written as JSON text under ``out`` (a
+    fresh folder under the shared work folder by default).
     """
+    from buildscope.session import new_work_dir
+    out = out or new_work_dir(spark, "metrics_report")
+
+    def store(df):
+        return write_result(spark, df, "partials", f"{out}/partials")
+
     doc = M.metrics_report(read_table(spark, root, "pipelines"),
-                           read_table(spark, root, "runs"), as_of)
-    return write_result(spark, doc, "metrics_report", out)
+                           read_table(spark, root, "runs"), as_of, materialize=store)
+    return write_result(spark, doc, "metrics_report", f"{out}/report")

@@ -112,3 +112,25 @@ def test_metrics_report(spark, sf001):
     assert [d["date"] for d in doc["runsPerDay"]] == sorted(d["date"] for d in doc["runsPerDay"])
     top = PM.top_projects(spark, sf001).collect()
     assert [t["pipelineId"] for t in doc["topPipelines"]] == [r.pipeline_id for r in top]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_equals_parts(spark, scale):
+    import json
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    runs = spark.read.parquet(f"{root}/runs.parquet")
+    pipes = spark.read.parquet(f"{root}/pipelines.parquet")
+    doc = json.loads(M.metrics_report(pipes, runs).collect()[0].report)
+    s = M.run_summary(runs).collect()[0]
+    assert doc["summary"] == {"totalRuns": s.total_runs, "successCount": s.success_count,
+                              "failedCount": s.failed_count, "pendingCount": s.pending_count,
+                              "successRate": s.success_rate,
+                              "avgDurationSeconds": s.avg_duration_seconds}
+    assert doc["runsPerDay"] == [r.asDict() for r in M.runs_per_day(runs).collect()]
+    assert doc["durationTrend"] == [{"date": r.date, "avgSeconds": r.avg_seconds}
+                                    for r in M.duration_trend(runs).collect()]
+    assert doc["topPipelines"] == [
+        {"pipelineId": r.pipeline_id, "repoName": r.repo_name, "branch": r.branch,
+         "totalRuns": r.total_runs, "successRate": r.success_rate}
+        for r in M.top_projects(pipes, runs).collect()]
