@@ -71,9 +71,3 @@ def read_latest(spark: SparkSession, base: str, table: str, schema=None,
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version_path(base, table, v))
 
-
-def append_part(df: DataFrame, base: str, table: str, part: str) -> str:
-    """Write one named part of an append-only table (idempotent per part name)."""
-    path = f"{base.rstrip('/')}/{table}/part={part}"
-    df.write.mode("overwrite").parquet(path)
-    return path

@@ -37,3 +37,14 @@ def test_evolve_old_layout(spark, sf001, tmp_path):
     got.write.parquet(str(tmp_path / "again"))
     again = read_evolving(spark, [str(tmp_path / "again")])
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_evolve_frames(spark, sf001):
+    from buildscope.sources.tables import evolve_pipelines
+    p = spark.read.parquet(f"{sf001}/pipelines.parquet")
+    old = p.drop("user_id")
+    got = evolve_pipelines(old, p.limit(3))
+    assert got.columns == p.columns
+    assert got.count() == p.count() + 3
+    assert got.filter("user_id is not null").count() == p.limit(3).filter("user_id is not null").count()
+    assert sorted(evolve_pipelines(got).collect()) == sorted(got.collect())
