@@ -47,4 +47,6 @@ def test_evolve_frames(spark, sf001):
     assert got.columns == p.columns
     assert got.count() == p.count() + 3
     assert got.filter("user_id is not null").count() == p.limit(3).filter("user_id is not null").count()
-    assert sorted(evolve_pipelines(got).collect()) == sorted(got.collect())
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+    assert sorted(evolve_pipelines(got).collect(), key=key) == sorted(got.collect(), key=key)
