@@ -28,6 +28,35 @@ def _once(rows):
     return sorted(out, key=lambda r: r["seq"])
 
 
+def _verdicts(root):
+    """Per distinct seq: rejected, ignored or accepted, as the endpoint decides."""
+    repos = sorted(_rows(root, "github_repositories"), key=lambda r: r["id"])
+    first = {}
+    for r in repos:
+        first.setdefault(r["github_repo_id"], r)
+    out = {}
+    for d in _once(_rows(root, "deliveries")):
+        headers = {}
+        for k, v in d["headers"]:
+            headers.setdefault(k.lower(), v)
+        try:
+            body = json.loads(d["body"]) if d["body"] is not None else None
+        except ValueError:
+            body = None
+        repo = body.get("repository") if isinstance(body, dict) else None
+        conn = first.get(repo.get("id") if isinstance(repo, dict) else None)
+        secret = conn["webhook_secret"] if conn else SHARED
+        sig = "sha256=" + hmac.new(secret.encode(), (d["body"] or "{}").encode(),
+                                   hashlib.sha256).hexdigest()
+        if headers.get("x-hub-signature-256") != sig:
+            out[d["seq"]] = "rejected"
+        elif headers.get("x-github-event") != "push":
+            out[d["seq"]] = "ignored"
+        else:
+            out[d["seq"]] = "accepted"
+    return out
+
+
 def _pushes(root):
     repos = sorted(_rows(root, "github_repositories"), key=lambda r: r["id"])
     first = {}
@@ -204,3 +233,23 @@ def test_push_activity_daily(spark, sf001):
     got = {(r.repo_name, r.day): (r.pushes, r.commits, r.pushers)
            for r in PI.push_activity_daily(spark, sf001).collect()}
     assert got == {k: (v[0], len(v[1]), len(v[2])) for k, v in want.items()}
+
+
+def test_ingest_result(spark, sf001, tmp_path):
+    verdicts = _verdicts(sf001)
+    resolved = {r.seq: (r.pipeline_id, r.created) for r in PI.resolve_projects(spark, sf001).collect()}
+    runs = {r.seq: r.run_id for r in PI.runs_from_pushes(spark, sf001).collect()}
+    pushes = {p["seq"]: p for p in _pushes(sf001)}
+    want = {}
+    for seq, v in verdicts.items():
+        if v == "rejected":
+            want[seq] = ("rejected", "bad_signature", None, None, None)
+        elif v == "ignored":
+            want[seq] = ("ignored", "not_push", None, None, None)
+        elif not (pushes[seq]["repo_url"] and pushes[seq]["repo_name"]):
+            want[seq] = ("rejected", "no_repository", None, None, None)
+        else:
+            want[seq] = ("accepted", None, *resolved[seq], runs[seq])
+    got = {r.seq: (r.verdict, r.reason, r.pipeline_id, r.created, r.run_id) for r in
+           PI.ingest_push_deliveries(spark, sf001, out=str(tmp_path / "i")).collect()}
+    assert got == want
