@@ -157,7 +157,11 @@ def step_members(events: DataFrame) -> DataFrame:
 def stage_outcomes(events: DataFrame) -> DataFrame:
     """A stage passes only if every member exited 0; false on any failure;
     null while some member has not ended."""
-    m = step_members(events)
+    return stages_from_members(step_members(events))
+
+
+def stages_from_members(m: DataFrame) -> DataFrame:
+    """Stage outcomes from the per-member table of ``step_members``."""
     return (m.groupBy("run_id", "attempt", "stage_no")
             .agg(F.count_distinct("step_id").alias("members"),
                  F.count_distinct(F.when(F.col("ended"), F.col("step_id"))).alias("ended"),
@@ -211,17 +215,20 @@ def failure_alerts(enriched: DataFrame, base_url: str = "http://localhost:5173")
 
 
 def fail_fast_audit(declared: DataFrame, attempts: DataFrame, events: DataFrame,
-                    stages: DataFrame) -> DataFrame:
+                    stages: DataFrame | None = None) -> DataFrame:
     """Label each declared step of each finished attempt.
 
     success (exited 0), failed (errored or another or null code), skipped
-    (no ending and a lower stage of the attempt failed), else missing.
+    (no ending and a lower stage of the attempt failed), else missing.  The
+    step events are aggregated once per member; stage outcomes come from
+    that table unless given.
     """
+    members = step_members(events)
+    stages = stages if stages is not None else stages_from_members(members)
     done = attempts.filter(F.col("ended_by") == "finished").select("run_id", "attempt")
     first_fail = (stages.filter(F.col("passed") == F.lit(False))
                   .groupBy("run_id", "attempt").agg(F.min("stage_no").alias("_ff")))
-    m = (step_members(events)
-         .groupBy("run_id", "attempt", "stage_no", "member_no")
+    m = (members.groupBy("run_id", "attempt", "stage_no", "member_no")
          .agg(F.max("ended").alias("ended"), F.max("bad").alias("bad"), F.max("ok").alias("ok")))
     d = declared.select("run_id", "stage_no", "member_no", "name")
     x = (d.join(done, "run_id", "inner")

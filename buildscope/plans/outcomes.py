@@ -71,8 +71,7 @@ def fail_fast_audit(spark: SparkSession, root: str) -> DataFrame:
     step_events = read_table(spark, root, "step_events")
     declared = K.expand_steps(K.parse_configs(
         K.pick_configs(read_table(spark, root, "config_files"), events)))
-    return O.fail_fast_audit(declared, O.run_attempts(events), step_events,
-                             O.stage_outcomes(step_events))
+    return O.fail_fast_audit(declared, O.run_attempts(events), step_events)
 
 
 def pick_configs(spark: SparkSession, root: str) -> DataFrame:
