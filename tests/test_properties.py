@@ -52,3 +52,22 @@ def test_append_rows_defaults(spark, sf001):
     assert [(r.id, r.status, r.triggered_at) for r in got] == \
         [(top + 1, "pending", dt.datetime(2024, 4, 1)), (top + 4, "pending", dt.datetime(2024, 4, 1))]
     assert got[0].completed_at is None and got[1].triggered_by == "dev"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 10**6)), min_size=1, max_size=30),
+       st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**6)), min_size=1,
+                max_size=30))
+def test_exact_rounding(spark, rates, means):
+    from decimal import ROUND_HALF_UP, Decimal
+    from buildscope.functions.columns import round_half_away, success_rate
+    df = spark.createDataFrame(rates, "ok long, ko long")
+    got = [r[0] for r in df.select(success_rate("ok", "ko")).collect()]
+    want = [0.0 if ok + ko == 0 else
+            float((Decimal(100 * ok) / Decimal(ok + ko)).quantize(Decimal("0.1"), ROUND_HALF_UP))
+            for ok, ko in rates]
+    assert got == want
+    df = spark.createDataFrame(means, "s long, n long")
+    got = [r[0] for r in df.select(round_half_away("s", "n")).collect()]
+    want = [int((Decimal(s) / Decimal(n)).quantize(Decimal("1"), ROUND_HALF_UP)) for s, n in means]
+    assert got == want
