@@ -93,8 +93,9 @@ def repeated_spans(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     chunks = stored(rows.mapInArrow(
         _chunker, "doc_id long, text_hash long, start int, length int, digest binary"), "chunks")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start")
-    firsts = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(F.col("first") != F.col("last")).select("digest", "first"))
+    # stored, as Spark splits a hot chunk only in a join of two plain tables
+    firsts = stored(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where(F.col("first") != F.col("last")).select("digest", "first"), "first-places")
     repeats = (chunks.join(firsts, "digest").where(place != F.col("first"))
                .groupBy("doc_id", "text_hash")
                .agg(F.sort_array(F.collect_set(F.struct(

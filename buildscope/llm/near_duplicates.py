@@ -164,9 +164,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                            F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("r"),
                   F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")))
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("node").alias("centre"),
-                                             F.max("node").alias("last"))
-               .where(F.col("centre") != F.col("last")).drop("last"))
+    # stored, as Spark splits a hot bucket only in a join of two plain tables
+    centres = stored(members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+                     .where(F.col("centre") != F.col("last")).drop("last"), "centres")
     stars = stored(members.join(centres, "bucket").select("centre", "node", "n_shingles").distinct(),
                    "stars")
     blocks = (stars.groupBy("centre").agg(F.sum("n_shingles").alias("total"))
