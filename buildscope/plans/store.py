@@ -8,15 +8,10 @@ replaying the same batch writes the same folder again instead of adding data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from buildscope.session import new_work_dir
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+from buildscope.sources.storage import children, exists
 
 
 def write_result(spark: SparkSession, df: DataFrame, name: str,
@@ -39,8 +34,7 @@ def write_version(df: DataFrame, base: str, table: str, version: int) -> str:
     """Write one full version of ``table``; rewriting the same version is harmless."""
     path = version_path(base, table, version)
     df.write.mode("overwrite").parquet(path)
-    marker = f"{path}/_SUCCESS"
-    if "://" not in path and not os.path.exists(_local(marker)):
+    if not exists(f"{path}/_SUCCESS"):
         raise RuntimeError(f"version {path} was not committed")
     return path
 
@@ -51,12 +45,10 @@ def latest_version(base: str, table: str, at_most: int | None = None) -> int | N
     Reading "the latest version at or before my own" lets a replayed batch
     see exactly the state its first attempt saw.
     """
-    folder = _local(f"{base.rstrip('/')}/{table}")
-    if not os.path.isdir(folder):
-        return None
+    folder = f"{base.rstrip('/')}/{table}"
     versions = []
-    for entry in os.listdir(folder):
-        if entry.startswith("v=") and os.path.exists(os.path.join(folder, entry, "_SUCCESS")):
+    for entry in children(folder):
+        if entry.startswith("v=") and exists(f"{folder}/{entry}/_SUCCESS"):
             v = int(entry[2:])
             if at_most is None or v <= at_most:
                 versions.append(v)

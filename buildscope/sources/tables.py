@@ -9,11 +9,10 @@ the Parquet scan because the read is a plain ``spark.read.parquet``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from buildscope import schemas
+from buildscope.sources.storage import exists, is_file
 
 
 class SchemaMismatch(ValueError):
@@ -28,10 +27,7 @@ def table_path(root: str, name: str) -> str:
     """
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-    if "://" in candidate or os.path.exists(local):
-        return candidate
-    return f"{root}/{name}"
+    return candidate if exists(candidate) else f"{root}/{name}"
 
 
 def _compatible(found: T.DataType, declared: T.DataType) -> bool:
@@ -145,13 +141,12 @@ def read_stream(spark: SparkSession, root: str, name: str,
     """
     declared = schema or schemas.ALL_TABLES[name]
     path = table_path(root, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
     reader = spark.readStream.schema(declared)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" not in path and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
-            os.path.dirname(path))
+    if is_file(path):
+        folder, _, file_name = path.rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
 
