@@ -111,7 +111,7 @@ def fold_step_events(steps: DataFrame, events: DataFrame) -> DataFrame:
 
     The ending event is the highest-seq exited or errored event; the start
     is the lowest-seq started event.  Steps seen only in the feed take
-    run_id, name and command from their first event.
+    each of run_id, name and command from the first event that has it.
     """
     ev = events.dropDuplicates(["seq"])
     end = F.col("kind").isin(*STEP_END)
@@ -120,7 +120,8 @@ def fold_step_events(steps: DataFrame, events: DataFrame) -> DataFrame:
            .agg(F.max_by(_when(end, F.struct("kind", "exit_code", "ts")), _when(end, F.col("seq")))
                 .alias("e"),
                 F.min_by(_when(start, F.col("ts")), _when(start, F.col("seq"))).alias("s_ts"),
-                F.min_by(F.struct("run_id", "name", "command"), F.col("seq")).alias("f"))
+                F.struct(*[F.min_by(c, _when(F.col(c).isNotNull(), F.col("seq"))).alias(c)
+                           for c in ("run_id", "name", "command")]).alias("f"))
            .withColumnRenamed("step_id", "id"))
     x = steps.withColumn("_snap", F.lit(True)).join(agg, "id", "full_outer")
     has_end = F.col("e").isNotNull()

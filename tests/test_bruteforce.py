@@ -7,6 +7,9 @@ import json
 
 import pyarrow.parquet as pq
 
+import pytest
+
+from conftest import data_dir
 from buildscope.operators.configs import parse_config_text
 from buildscope.plans import ingest as PI
 from buildscope.plans import logs as PL
@@ -128,12 +131,15 @@ def test_parse_resolve_and_runs(spark, sf001):
                     for p in pushes if want[p["seq"]][0] is not None}
 
 
-def test_fold_steps(spark, sf001):
-    steps = {r["id"]: dict(r) for r in _rows(sf001, "steps")}
-    events = _once(_rows(sf001, "step_events"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fold_steps(spark, scale):
+    root = data_dir(scale)
+    steps = {r["id"]: dict(r) for r in _rows(root, "steps")}
+    events = _once(_rows(root, "step_events"))
     ends, starts, firsts = {}, {}, {}
     for e in events:
-        firsts.setdefault(e["step_id"], e)
+        first = firsts.setdefault(e["step_id"], dict.fromkeys(["run_id", "name", "command"]))
+        first.update({k: e[k] for k, v in first.items() if v is None})
         if e["kind"] in ("exited", "errored"):
             ends[e["step_id"]] = e
         elif e["kind"] == "started":
@@ -154,7 +160,7 @@ def test_fold_steps(spark, sf001):
                        completed_at=e["ts"])
         want[sid] = tuple(row[c] for c in ["run_id", "name", "command", "status", "exit_code",
                                            "started_at", "completed_at"])
-    got = {r.id: tuple(r)[1:] for r in PO.fold_step_events(spark, sf001).collect()}
+    got = {r.id: tuple(r)[1:] for r in PO.fold_step_events(spark, root).collect()}
     assert got == want
 
 
@@ -210,13 +216,15 @@ def test_expand_steps_and_images(spark, sf001):
     assert {r.image: r.steps for r in PO.image_usage(spark, sf001).collect()} == dict(images)
 
 
-def test_display_lines(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_display_lines(spark, scale):
+    root = data_dir(scale)
     parallel = {}
-    for e in sorted(_rows(sf001, "step_events"), key=lambda e: e["seq"]):
-        if e["is_parallel"] and e["step_id"] not in parallel:
+    for e in sorted(_rows(root, "step_events"), key=lambda e: e["seq"]):
+        if e["is_parallel"] and e["name"] is not None and e["step_id"] not in parallel:
             parallel[e["step_id"]] = e["name"]
-    lines = {(r.seq, r.pos): r for r in PL.split_log_lines(spark, sf001).collect()}
-    got = {(r.seq, r.pos): r.display for r in PL.display_log_lines(spark, sf001).collect()}
+    lines = {(r.seq, r.pos): r for r in PL.split_log_lines(spark, root).collect()}
+    got = {(r.seq, r.pos): r.display for r in PL.display_log_lines(spark, root).collect()}
     want = {k: "  " + (f"[{parallel[r.step_id]}] " if r.step_id in parallel else "") + r.line
             for k, r in lines.items()}
     assert got == want
