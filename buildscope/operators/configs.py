@@ -161,10 +161,17 @@ def parse_configs(picked: DataFrame) -> DataFrame:
 
     no_config (as picked), parse_error, empty_config (empty or null
     document), bad_steps (steps present but not a list); missing or null
-    steps give an empty list.  steps is null on error.
+    steps give an empty list.  steps is null on error.  Many runs share one
+    config, so each distinct text is parsed once and joined back.
     """
-    p = picked.withColumn("_p", F.when(F.col("error").isNull(),
-                                       _parse_udf("file_name", "content")))
+    keyed = picked.withColumn("_kind", F.when(F.col("file_name").endswith(".json"), ".json").otherwise(".yml"))
+    # non-deterministic, so that Spark doesn't run it again for a filter on its result
+    parse = _parse_udf.asNondeterministic()
+    texts = (keyed.filter(F.col("error").isNull()).select("_kind", "content").distinct()
+             .withColumn("_p", parse("_kind", "content"))
+             .select(F.col("_kind").alias("_k"), F.col("content").alias("_c"), "_p"))
+    p = keyed.join(texts, F.col("error").isNull() & (F.col("_kind") == F.col("_k"))
+                   & F.col("content").eqNullSafe(F.col("_c")), "left")
     error = F.coalesce(F.col("error"), F.col("_p.error"))
     steps = F.when(error.isNull(), F.from_json(F.col("_p.steps_json"), schemas.CONFIG_STEPS))
     return p.select("run_id", "file_name", error.alias("error"),
