@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildscope.operators import ingest as I
 from buildscope.plans.store import write_result
@@ -35,17 +35,47 @@ def parse_pushes(spark: SparkSession, root: str) -> DataFrame:
         "seq", "github_repo_id", "repo_url", "repo_name", "branch", "commit_sha", "triggered_by")
 
 
-def resolve_projects(spark: SparkSession, root: str) -> DataFrame:
-    resolved, _ = I.resolve_pipelines(I.parse_pushes(_classified(spark, root)),
-                                      read_table(spark, root, "pipelines"))
-    return resolved
+def _resolved(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Resolved pushes and all outputs derived from them.
 
+    Deliveries are verified once and pushes resolved once; both are stored
+    under ``out``.
+    """
+    classified = write_result(spark, _classified(spark, root), "classified", f"{out}/classified")
+    parts = I.ingest_classified(
+        classified, read_table(spark, root, "pipelines"), read_table(spark, root, "runs"),
+        materialize=lambda df: write_result(spark, df, "resolved", f"{out}/resolved"))
+    return spark.read.parquet(f"{out}/resolved"), parts
+
+
+def resolve_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Pipeline of every accepted push.
+
+    Writes the next ``pipelines`` table with the new rows appended, and the
+    pushes that can't create a pipeline to ``quarantine``, under ``out``.
+    """
+    out = out or new_work_dir(spark, "resolve_projects")
+    resolved, parts = _resolved(spark, root, out)
+    (read_table(spark, root, "pipelines").unionByName(parts["pipelines"])
+     .write.mode("overwrite").parquet(f"{out}/pipelines.parquet"))
+    (parts["quarantine"].filter(F.col("reason") == "no_repository")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    return resolved.select("seq", "pipeline_id", "created")
 
-def runs_from_pushes(spark: SparkSession, root: str) -> DataFrame:
-    pushes = I.parse_pushes(_classified(spark, root))
-    resolved, _ = I.resolve_pipelines(pushes, read_table(spark, root, "pipelines"))
-    new_runs, _ = I.runs_from_pushes(pushes, resolved, read_table(spark, root, "runs"))
-    return new_runs
+
+def runs_from_pushes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One pending run for every accepted push with a pipeline.
+
+    Writes the next ``runs`` table with the new rows appended, and the ``jobs``
+    records that start them, under ``out``.
+    """
+    out = out or new_work_dir(spark, "runs_from_pushes")
+    _, parts = _resolved(spark, root, out)
+    runs = read_table(spark, root, "runs")
+    added = parts["runs"].withColumnRenamed("run_id", "id").select(*runs.columns)
+    runs.unionByName(added).write.mode("overwrite").parquet(f"{out}/runs.parquet")
+    parts["jobs"].write.mode("overwrite").parquet(f"{out}/jobs")
+    return parts["runs"]
 
 
 def ingest_push_deliveries(spark: SparkSession, root: str, out: str | None = None,
