@@ -75,6 +75,11 @@ def day_key(ts) -> Column:
     return F.date_format(F.to_date(_c(ts)), "yyyy-MM-dd")
 
 
+def hour_of(ts: Column) -> Column:
+    """Start of the hour of a timestamp without zone, whatever the session's time zone."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.extract(F.lit("SECOND"), ts))
+
+
 def since_days(ts, as_of: str, n: int) -> Column:
     """True when ``ts`` is at or after midnight ``n`` days before ``as_of``."""
     start = F.date_sub(F.to_date(F.lit(as_of)), n).cast("timestamp_ntz")

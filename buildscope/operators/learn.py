@@ -55,13 +55,16 @@ def trigger_features(runs: DataFrame, pipelines: DataFrame, steps: DataFrame) ->
     fin = runs.filter(F.col("status").isin("success", "failed") & F.col("completed_at").isNotNull())
     secs = F.coalesce(C.duration_seconds("triggered_at", "completed_at"), F.lit(0.0))
     failed = (F.col("status") == "failed").cast("int")
-    out_ev = fin.select("pipeline_id", "triggered_by", F.col("completed_at").alias("t"),
+    # an outcome is known once the run has both been triggered and completed; clocks
+    # can put the end before the trigger
+    known = F.greatest("completed_at", "triggered_at")
+    out_ev = fin.select("pipeline_id", "triggered_by", known.alias("t"),
                         F.lit(1).alias("n"), failed.alias("failed"), secs.alias("secs"),
                         F.log1p(F.greatest(secs, F.lit(0.0))).alias("lsecs"),
                         F.lit(0).alias("sn"), F.lit(0).alias("sfailed"))
     step_ev = (steps.filter(F.col("completed_at").isNotNull())
-               .join(runs.select(F.col("id").alias("run_id"), "pipeline_id"), "run_id")
-               .select("pipeline_id", F.col("completed_at").alias("t"), F.lit(0).alias("n"),
+               .join(runs.select(F.col("id").alias("run_id"), "pipeline_id", "triggered_at"), "run_id")
+               .select("pipeline_id", known.alias("t"), F.lit(0).alias("n"),
                        F.lit(0).alias("failed"), F.lit(0.0).alias("secs"),
                        F.lit(0.0).alias("lsecs"), F.lit(1).alias("sn"),
                        failed.alias("sfailed")))

@@ -209,7 +209,10 @@ def metrics_report(pipelines: DataFrame, runs: DataFrame, as_of: str = "2024-03-
 
     def n(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
-    summary = parts.filter(F.col("_g") == 0).select(F.struct(
+    # an aggregate without keys gives its one row even when there are no runs
+    overall = parts.filter(F.col("_g") == 0).agg(*[F.max(c).alias(c) for c in (
+        "total", "success", "failed", "pending", "dur_n", "dur_sum")])
+    summary = overall.select(F.struct(
         n("total").alias("totalRuns"), n("success").alias("successCount"),
         n("failed").alias("failedCount"), n("pending").alias("pendingCount"),
         C.success_rate(n("success"), n("failed")).alias("successRate"),

@@ -18,13 +18,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from buildscope.functions import columns as C
+
 # Rows whose ordering time is null sort first; they form the earliest block.
 NULL_BLOCK = "0001-01-01 00:00:00"
 
 
 def hour_block(ts: str) -> Column:
     """Block of a timestamp: its hour, with nulls in one block before all others."""
-    return F.coalesce(F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz"),
+    return F.coalesce(C.hour_of(F.col(ts)),
                       F.to_timestamp_ntz(F.lit(NULL_BLOCK)))
 
 

@@ -22,17 +22,16 @@ def tail_runs(spark: SparkSession, root: str, run_ids: Iterable[int] = (1,),
     return S.tail_runs(spark, f"{out}/channel/envelopes", run_ids, out=f"{out}/tail")
 
 
-def replay_run_channel(spark: SparkSession, root: str, out: str, files: int = 8) -> str:
+def replay_run_channel(spark: SparkSession, root: str, out: str) -> str:
     """Write the channel replayed from storage (lines plus end markers) to ``out``.
 
     The end markers come from the current runs (snapshot folded with the
-    run event feed).  Written as several files so a stream reads it in
-    several micro-batches.
+    run event feed).
     """
     current, _ = O.fold_run_events(read_table(spark, root, "runs"),
                                    read_table(spark, root, "run_events"))
     channel = S.replay_channel(read_table(spark, root, "logs"), current)
-    channel.repartition(files).write.mode("overwrite").parquet(out)
+    channel.write.mode("overwrite").parquet(out)
     return out
 
 

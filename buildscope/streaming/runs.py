@@ -66,7 +66,7 @@ def run_event_windows(spark: SparkSession, root: str, out: str | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = fresh_rows(batch, f"{out}/seen", batch_id)
-        part = (rows.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"),
+        part = (rows.groupBy(C.hour_of(F.col("ts")).alias("window_start"),
                              "kind", "run_id")
                 .agg(F.count(F.lit(1)).alias("events")))
         write_batch(part, f"{out}/counts", batch_id)
