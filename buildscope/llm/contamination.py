@@ -31,12 +31,14 @@ def normal_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(ascii_lower(text), f"[{BETWEEN}]+"), ""), F.array())
 
 
-def _windows(words: Column, size: Column | int) -> Column:
-    """Every run of ``size`` words, joined by blanks, with its position from 0."""
-    last = F.size(words) - size
-    return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.struct(i.alias("at"), F.array_join(F.slice(words, i + 1, size), " ").alias("window"))))
+def _windows(words: Column, size: Column) -> Column:
+    """Every run of ``size`` words in order, joined by blanks.
+
+    Words hold no blanks, so one search over the joined words finds all runs; it
+    looks ahead at each blank and moves on by one word.
+    """
+    pattern = F.concat(F.lit("(?= ((?:[^ ]++ ){"), (size - 1).cast("string"), F.lit("}[^ ]++))"))
+    return F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(words, " ")), pattern, 1)
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -48,8 +50,8 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     words = benchmark.select("item_id", normal_words(F.col("text")).alias("words"))
     length = F.least(F.size("words"), F.lit(size))
     return (words.where(F.size("words") > 0).select("item_id", length.alias("length"), "words")
-            .select("item_id", "length", F.explode(_windows(F.col("words"), F.col("length"))).alias("w"))
-            .groupBy(F.col("w.window").alias("window"), "length")
+            .select("item_id", "length", F.explode(_windows(F.col("words"), F.col("length"))).alias("window"))
+            .groupBy("window", "length")
             .agg(F.collect_set("item_id").alias("items")))
 
 
@@ -71,9 +73,9 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
         .alias("piece")).select("text_key", "piece.start", "piece.words"))
     found = None
     for length in lengths:
-        each = (pieces.select("text_key", "start", F.explode(_windows(F.col("words"), length)).alias("w"))
-                .select("text_key", (F.col("start") + F.col("w.at")).alias("at"),
-                        F.lit(length).alias("length"), F.col("w.window").alias("window")))
+        each = (pieces.select("text_key", "start", F.posexplode(
+            _windows(F.col("words"), F.lit(length))).alias("at", "window"))
+            .select("text_key", (F.col("start") + F.col("at")).alias("at"), F.lit(length).alias("length"), "window"))
         found = each if found is None else found.unionByName(each)
     if found is None:
         found = docs.sparkSession.createDataFrame([], "text_key binary, at int, length int, window string")
