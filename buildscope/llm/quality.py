@@ -22,11 +22,11 @@ NAVIGATION = rf"(?:[{SPACE}][|>»•·][{SPACE}][^|>»•·]*){{2}}"
 #: Three words in a row that carry symbols, as in ``word### word***``.
 DECORATED = rf"(?:[^{SPACE}]*[#*$%&<>]{{2}}[^{SPACE}]*[{SPACE}]+){{3}}"
 #: Phrases of page furniture.
-BOILERPLATE = ("(?i)all rights reserved|accept (?:all )?cookies|cookie policy|privacy policy|"
+BOILERPLATE = (r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|cookie policy|privacy policy|"
                "terms of (?:service|use)|enable javascript|subscribe to our|sign up for our|"
-               "click here to|skip to (?:main )?content|lorem ipsum")
+               "click here to|skip to (?:main )?content|lorem ipsum)")
 #: Twenty words or more without any sentence punctuation.
-UNPUNCTUATED = rf"^[^.,;:!?…。]*$"
+UNPUNCTUATED = r"^[^.,;:!?…。]*$"
 
 
 def text_words(text: Column) -> Column:
@@ -37,7 +37,8 @@ def text_words(text: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line passes all line rules; a blank line does."""
     long = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= 19
-    return ~(line.rlike(NAVIGATION) | line.rlike(DECORATED) | line.rlike(BOILERPLATE)
+    decorated = line.rlike("[#*$%&<>]{2}") & line.rlike(DECORATED)  # most lines need only the first search
+    return ~(line.rlike(NAVIGATION) | decorated | line.rlike(BOILERPLATE)
              | (long & line.rlike(UNPUNCTUATED)))
 
 
@@ -81,7 +82,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     step = step.withColumn("_again", F.sort_array(F.transform(again, lambda x: x["at"])))
     measured = step.select(
         *[F.col(f"`{c}`") for c in rest], F.size("_words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("_text", f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("_text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long").alias("n_dup_lines"),
         _covered(F.col("_again"), 3).cast("long").alias("n_repeat_words"),
