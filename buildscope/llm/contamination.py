@@ -23,7 +23,7 @@ PIECE_WORDS = 2000
 def ascii_lower(text: Column) -> Column:
     """Turn A-Z into a-z and leave all other characters alone."""
     slow = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(text.rlike(r"^[\x00-\x7F]*$"), F.lower(text)).otherwise(slow)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(slow)
 
 
 def normal_words(text: Column) -> Column:
