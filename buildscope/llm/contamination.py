@@ -1,8 +1,10 @@
 """Finding and removing benchmark passages in training documents.
 
-Benchmark texts are cut into windows of words and sent to every task as one hash
-table.  Every window of every document is looked up in it by its full words, so a
-hit needs no second check.  Everything runs as built-in Spark functions.
+Benchmark texts are cut into windows of words, and these into shorter runs.  A
+document is cut once into adjoining runs of the same length; wherever a window lies in it,
+one of them falls wholly inside.  A lookup of these few runs in a hash table that every
+task has finds all texts that can hold a window.  Only there is every window looked up, by
+its full words.  Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ WINDOW = 10
 BETWEEN = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 #: Words of a document that are cut into windows at a time, to bound a row's size.
 PIECE_WORDS = 2000
+#: Keys of texts to scan closely that may be sent to every task; beyond it they are shuffled.
+BROADCAST_KEYS = 1_000_000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -55,6 +59,25 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
             .agg(F.collect_set("item_id").alias("items")))
 
 
+def _suspects(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Keys of all texts that may hold one of the ``known(window, length)``, as _suspect.
+
+    Of adjoining runs of n words, one lies inside any stretch of 2n - 1 words, so n is half
+    a window's length, rounded up.
+    """
+    half = F.ceil(F.col("length") / 2).cast("int")
+    runs = stored(known.select(half.alias("half"), F.explode(_windows(F.split("window", " "), half)).alias("run"))
+                  .select("half", F.xxhash64("run").alias("run")).distinct(), "benchmark-runs")
+    halves = [r[0] for r in runs.select("half").distinct().collect()]  # at most half a window's length
+    plain = docs.select(text_key(F.col("text")).alias("_suspect"),
+                        F.regexp_replace(ascii_lower(F.col("text")), f"[{BETWEEN}]+", " ").alias("plain"))
+    cut = [F.regexp_extract_all("plain", F.lit(f"[^ ]++(?: [^ ]++){{{n - 1}}}"), 0) for n in halves]
+    cut = F.concat(*cut) if cut else F.array().cast("array<string>")
+    found = plain.select("_suspect", F.explode(cut).alias("run")).select("_suspect", F.xxhash64("run").alias("run"))
+    return stored(found.join(small_or_shuffled(runs.select("run")), "run", "left_semi")
+                  .select("_suspect").distinct(), "suspects")
+
+
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """Texts of ``docs(text)`` that hold a benchmark window, one row per distinct text.
 
@@ -64,8 +87,10 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     known = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     lengths = [r[0] for r in known.select("length").distinct().collect()]  # at most ``size`` values
     overlap = size - 1
-    words = docs.select(text_key(F.col("text")).alias("text_key"),
-                        normal_words(F.col("text")).alias("words"))
+    suspects = small_or_shuffled(_suspects(docs, known), BROADCAST_KEYS)
+    words = (docs.select(text_key(F.col("text")).alias("text_key"), "text")
+             .join(suspects, F.col("text_key") == F.col("_suspect"), "left_semi")
+             .select("text_key", normal_words(F.col("text")).alias("words")))
     pieces = (words.where(F.size("words") > 0).select("text_key", F.explode(F.transform(
         F.sequence(F.lit(0), F.size("words") - 1, F.lit(PIECE_WORDS)),
         lambda start: F.struct(start.alias("start"),
@@ -125,8 +150,9 @@ def contamination_of_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_corpus(spark, root, "documents")
     found = contaminated_texts(docs, read_corpus(spark, root, "benchmark"))
     letters = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.coalesce(
-        F.regexp_count("text", F.lit(f"[^{letters}]+")), F.lit(0)).cast("long").alias("n_words"))
+    words = F.coalesce(F.array_remove(F.split("text", f"[{letters}]+"), ""), F.array())
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
+                       F.size(words).cast("long").alias("n_words"))
     items = F.coalesce(F.sort_array(F.transform("items", lambda i: i.cast("string"))),
                        F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))

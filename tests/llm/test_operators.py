@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small invented texts."""
 
 import collections
+import itertools
 import random
 import re
 
@@ -144,6 +145,21 @@ def test_contamination_matches_plain_windows(spark, docs, texts, empty):
     assert contamination.drop_contaminated(empty, benchmark).count() == 0
 
 
+def test_windows_are_found_at_every_place_and_length(spark):
+    names = (f"w{i}" for i in itertools.count())
+    items, texts, sizes = [], [], []
+    for size in range(1, 13):
+        item = list(itertools.islice(names, size))
+        items.append((size, "; ".join(item)))
+        for before in range(11):
+            texts.append(" ".join([*itertools.islice(names, before), *item[:10], *itertools.islice(names, 7)]))
+            sizes.append(min(size, 10))
+        texts.append(" ".join(["0", *item[:min(size, 10) - 1], "0"]))  # one word short of the window
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.contaminated_texts(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(r.n_hit for r in found.collect()) == sorted(sizes)
+
+
 def test_mixing_reaches_its_targets(spark, docs, empty):
     many = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"),
