@@ -88,9 +88,10 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     lengths = [r[0] for r in known.select("length").distinct().collect()]  # at most ``size`` values
     overlap = size - 1
     suspects = small_or_shuffled(_suspects(docs, known), BROADCAST_KEYS)
-    words = (docs.select(text_key(F.col("text")).alias("text_key"), "text")
-             .join(suspects, F.col("text_key") == F.col("_suspect"), "left_semi")
-             .select("text_key", normal_words(F.col("text")).alias("words")))
+    # stored, as Spark would else cut all texts into words before the join
+    close = stored(docs.select(text_key(F.col("text")).alias("text_key"), "text")
+                   .join(suspects, F.col("text_key") == F.col("_suspect"), "left_semi"), "suspect-texts")
+    words = close.select("text_key", normal_words(F.col("text")).alias("words"))
     pieces = (words.where(F.size("words") > 0).select("text_key", F.explode(F.transform(
         F.sequence(F.lit(0), F.size("words") - 1, F.lit(PIECE_WORDS)),
         lambda start: F.struct(start.alias("start"),
