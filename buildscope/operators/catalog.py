@@ -102,7 +102,8 @@ def upsert_integrations(current: DataFrame, changes: DataFrame, at: str):
 
     ``changes`` has seq, user_id, github_user_id, github_login, github_name,
     github_avatar_url, access_token.  The latest change per user (by seq)
-    wins.  A change whose github_user_id is held by another user is rejected.
+    wins.  A change whose github_user_id is held by another user is rejected;
+    of several new users with one github_user_id the first by seq gets it.
     A changed user keeps id, created_at and github_user_id and takes every
     changed field as given, nulls included; updated_at becomes ``at``.  A
     user without a row gets a new id above the current greatest.
@@ -112,13 +113,16 @@ def upsert_integrations(current: DataFrame, changes: DataFrame, at: str):
     latest = (changes.groupBy("user_id")
               .agg(F.max_by(F.struct("seq", *fields), F.col("seq")).alias("c"))
               .select("user_id", *[F.col(f"c.{f}").alias(f) for f in ["seq", *fields]]))
+    latest = latest.join(current.select("user_id", F.lit(True).alias("known")).distinct(), "user_id", "left")
     holders = current.select(F.col("github_user_id"), F.col("user_id").alias("holder"))
-    checked = latest.join(holders, "github_user_id", "left")
-    conflict = F.col("holder").isNotNull() & (F.col("holder") != F.col("user_id"))
+    claims = (latest.filter(F.col("known").isNull() & F.col("github_user_id").isNotNull())
+              .groupBy("github_user_id").agg(F.min_by("user_id", "seq").alias("claimant")))
+    checked = latest.join(holders, "github_user_id", "left").join(claims, "github_user_id", "left")
+    conflict = (F.coalesce(F.col("holder") != F.col("user_id"), F.col("holder").isNotNull())
+                | (F.col("known").isNull() & F.coalesce(F.col("claimant") != F.col("user_id"), F.lit(False))))
     rejected = checked.filter(conflict).select("seq", "user_id", "github_user_id",
                                                F.lit("github_user_id_taken").alias("reason"))
-    accepted = checked.filter(~conflict | F.col("holder").isNull()).drop("holder").dropDuplicates(
-        ["user_id"])
+    accepted = checked.filter(~conflict).drop("known", "holder", "claimant").dropDuplicates(["user_id"])
     at_ts = F.to_timestamp_ntz(F.lit(at))
     base = current.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
     cur = current.select(*[F.col(c).alias(f"o_{c}") for c in INTEGRATION_COLUMNS])

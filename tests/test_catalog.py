@@ -33,6 +33,21 @@ def test_upsert_overwrites_rejects_and_inserts(spark):
     assert [(r.seq, r.user_id) for r in rejected.collect()] == [(3, 20)]
 
 
+def test_new_users_cannot_share_a_code_host_account(spark):
+    cur = spark.createDataFrame(
+        [(1, 10, 100, "a", None, None, "t", None, None)],
+        "id long, user_id long, github_user_id long, github_login string, github_name string, "
+        "github_avatar_url string, access_token string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    changes = spark.createDataFrame(
+        [(1, 21, 200, "b", None, None, "t"), (2, 20, 200, "b", None, None, "t"),
+         (3, 22, None, "c", None, None, "t"), (4, 23, None, "d", None, None, "t")],
+        "seq long, user_id long, github_user_id long, github_login string, github_name string, "
+        "github_avatar_url string, access_token string")
+    table, rejected = K.upsert_integrations(cur, changes, "2024-04-01 00:00:00")
+    assert {r.user_id for r in table.collect()} == {10, 21, 22, 23}
+    assert [(r.seq, r.user_id) for r in rejected.collect()] == [(2, 20)]
+
+
 def test_validate_users(spark):
     users = spark.createDataFrame([(1, "a@x.io", "h", "admin", T0)],
                                   "id long, email string, password_hash string, role string, "
