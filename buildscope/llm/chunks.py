@@ -1,138 +1,230 @@
 """Removing repeated passages by content-defined chunks.
 
-A rolling gear hash over the last bytes decides where a chunk ends, so the cuts depend on
-the text around them alone, and an insertion changes only the chunks next to it.  Of
-chunks with equal digests the first stays, and longer runs of the others are cut out.
+Every window of MIN_RUN bytes elects the run of bytes in it with the smallest hash, and a
+chunk ends with each elected run.  Equal windows elect equal runs, so a passage of that
+length that occurs again has a chunk end in common with its first place, whatever
+surrounds it.  From there the match is extended byte by byte on both sides, and the
+later place is cut out if the whole match is long enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from buildscope.llm.corpus import read_corpus, stored
-from buildscope.llm.text import byte_values, text_blocks
+from buildscope.llm.corpus import read_corpus, small_or_shuffled, stored, text_key
+from buildscope.llm.text import byte_values, mix64, powers, text_blocks
 
-#: One place in so many ends a chunk, on average.
-CUT_EVERY = 48
-MIN_CHUNK = 16
-#: The hash covers the last bytes in this number (a power of two).
-GEAR_BYTES = 16
-#: Shorter runs of repeated chunks stay, so that stock phrases do no harm.
+#: Shorter repeats stay, so that stock phrases do no harm, unless they are whole texts.
 MIN_RUN = 128
-
-
-def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Ends of all chunks of all texts in ascending order; each text's end is one.
-
-    A chunk has at least MIN_CHUNK bytes, but for a text's last one, and never ends
-    inside a character.  There is no maximum: a forced cut would move with the text.
-    """
-    gear = byte_values(29)[data]
-    reach = 1
-    while reach < GEAR_BYTES:  # twice the reach in each step instead of one byte at a time
-        older = np.zeros_like(gear)
-        older[reach:] = gear[:-reach] << np.uint64(reach)
-        gear = gear + older
+#: Keys of texts; up to so many go to every task.
+BROADCAST_KEYS = 1_000_000
+
+
+def anchor_size(min_run: int) -> int:
+    """Bytes in an elected run."""
+    return max(3 * min_run // 8, 1)
+
+
+def _elected(data: np.ndarray, offsets: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs that the windows of all texts elect, in ascending order."""
+    size, windows = anchor_size(min_run), len(data) - min_run + 1
+    if windows <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(byte_values(29)[data] * up[:-1], out=sums[1:], dtype=np.uint64)
+    hashes = mix64((sums[size:] - sums[:-size]) * down[:len(data) - size + 1])
+    # the place in the low bits makes the first of equal hashes win
+    low = np.uint64(34)
+    best = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64)
+    span, reach = min_run - size + 1, 1
+    while 2 * reach <= span:
+        best = np.minimum(best[:-reach], best[reach:])
         reach *= 2
-    cut = gear >> np.uint64(32) < np.uint64((1 << 32) // CUT_EVERY)
-    cut[:-1] &= (data[1:] & 0xC0) != 0x80
-    places = np.flatnonzero(cut) + 1
-    # the first bytes of a text still mix with the text before it
-    begin = offsets[np.searchsorted(offsets, places, side="left") - 1]
-    places = places[places - begin >= max(MIN_CHUNK, GEAR_BYTES)]
-    while True:  # of cuts that are too close the later one goes, unless that one's rival went itself
-        near = np.diff(places, prepend=-MIN_CHUNK) < MIN_CHUNK
-        near[1:] &= ~near[:-1]
-        if not near.any():
-            return np.union1d(places, offsets[1:][offsets[1:] > offsets[:-1]])
-        places = places[~near]
-
-
-def _chunker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_blocks(batch.column("text")):
-            ends = chunk_ends(data, offsets)
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            owner = np.searchsorted(offsets, starts, side="right") - 1
-            view = memoryview(data)
-            digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-            rows = pa.array(owner + row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
-                 pa.array(starts - offsets[owner]).cast(pa.int32()), pa.array(ends - starts).cast(pa.int32()),
-                 pa.array(digests, pa.binary())], names=["doc_id", "text_hash", "start", "length", "digest"])
-
-
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        if text and cuts:
-            data, kept, at = text.encode(), [], 0
-            for cut in cuts:
-                kept.append(data[at:cut["start"]])
-                at = cut["end"]
-            text = b"".join([*kept, data[at:]]).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
-
-
-def repeated_spans(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Byte spans of ``docs(doc_id, text)`` that repeat an earlier passage.
-
-    The earliest document by doc_id keeps a passage, and within one text the first
-    place does.  Returns doc_id, text_hash, spans (array of start, end) and first_doc_ids
-    (where the passages stay), for texts with such spans only.  Rows equal in doc_id
-    and text are one document; null doc_ids come last.
+    if reach < span:
+        best = np.minimum(best[:len(best) - (span - reach)], best[span - reach:])
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    chosen = best[owner[:windows] == owner[min_run - 1:]] & np.uint64((1 << 34) - 1)
+    places = np.unique(chosen).astype(np.int64)
+    found = hashes[places]
+    # a pattern that repeats at once, such as a ruled line, elects a run in each period;
+    # but for those that a window over its end can elect, one for each run's length is enough
+    near = np.append(False, (found[1:] == found[:-1]) & (np.diff(places) < size))[:len(places)]
+    last = np.append(np.flatnonzero(~near)[1:], len(places)) - 1
+    to_end = places[last][np.cumsum(~near) - 1] - places
+    spare = near & (to_end > min_run - size) & (places // size == np.roll(places, 1) // size)
+    return places[~spare], found[~spare]
+
+
+def chunk_ends(data: np.ndarray, offsets: np.ndarray, min_run: int = MIN_RUN) -> np.ndarray:
+    """Ends of the chunks of all texts in ascending order, without the texts' own ends."""
+    return _elected(data, offsets, min_run)[0] + anchor_size(min_run)
+
+
+def _chunker(min_run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in text_blocks(batch.column("text")):
+                places, hashes = _elected(data, offsets, min_run)
+                owner = np.searchsorted(offsets, places, side="right") - 1
+                rows = pa.array(owner + row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
+                     pa.array((places - offsets[owner]).astype(np.int32)), pa.array(hashes.view(np.int64))],
+                    names=["doc_id", "text_hash", "at", "digest"])
+    return chunk
+
+
+def _same_start(a: bytes, b: bytes) -> int:
+    """Number of equal bytes at the start of both."""
+    n = min(len(a), len(b))
+    differ = int.from_bytes(a[:n], "little") ^ int.from_bytes(b[:n], "little")
+    return ((differ & -differ).bit_length() - 1) // 8 if differ else n
+
+
+def _same_end(a: bytes, b: bytes) -> int:
+    """Number of equal bytes at the end of both."""
+    n = min(len(a), len(b))
+    differ = int.from_bytes(a[len(a) - n:], "big") ^ int.from_bytes(b[len(b) - n:], "big")
+    return ((differ & -differ).bit_length() - 1) // 8 if differ else n
+
+
+def repeated_spans(data: bytes, found: list[dict], min_run: int = MIN_RUN) -> tuple[list[dict], list[int]]:
+    """Byte spans of a text that repeat an earlier passage, and the documents with those.
+
+    Each of ``found`` has a place ``at`` in the text, and the bytes ``before`` and
+    ``after`` an equal elected run's start in document ``first_doc_id``.  Spans never
+    begin or end inside a character.
+    """
+    matches, firsts = [], set()
+    for x in found:
+        at, before, after = x["at"], x["before"], x["after"]
+        left = _same_end(data[max(at - len(before), 0):at], before)
+        right = _same_start(data[at:at + len(after)], after)
+        if left + right >= min_run:
+            matches.append((at - left, at + right))
+            firsts.add(x["first_doc_id"])
+    spans: list[dict] = []
+    for start, end in sorted(matches):
+        if spans and start <= spans[-1]["end"]:
+            spans[-1]["end"] = max(spans[-1]["end"], end)
+        else:
+            spans.append({"start": start, "end": end})
+    for span in spans:
+        while data[span["start"]] & 0xC0 == 0x80:
+            span["start"] += 1
+        while span["end"] < len(data) and data[span["end"]] & 0xC0 == 0x80:
+            span["end"] -= 1
+    return spans, sorted(firsts - {None})
+
+
+_CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                  ("firsts", pa.list_(pa.int64()))])
+
+
+def _cutter(min_run: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for text, places in zip(texts, found):
+            spans, firsts = [], []
+            if places.is_valid and len(places):
+                data = text.as_py().encode()
+                spans, firsts = repeated_spans(data, places.as_py(), min_run)
+            if spans:
+                edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+                out.append({"text": kept, "spans": spans, "firsts": firsts})
+            else:
+                out.append(None)
+        return pa.array(out, _CUT)
+    return cut
+
+
+def _surroundings(min_run: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Bytes around elected runs, as far as a match can reach without another such run."""
+    size = anchor_size(min_run)
+
+    def surround(texts: pa.Array, places: pa.Array) -> pa.Array:
+        out = []
+        for text, starts in zip(texts.to_pylist(), places.to_pylist()):
+            data = text.encode()
+            out.append([{"before": data[max(at - min_run + size, 0):at], "after": data[at:at + min_run]}
+                        for at in starts])
+        return pa.array(out, pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())])))
+    return surround
+
+
+def _repeats(docs: DataFrame, min_run: int) -> DataFrame:
+    """What may repeat an earlier passage, for each doc_id and text_hash.
+
+    Full copies have copied = true and the first holder in copy_of; other texts have the
+    places to look at in found.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text <> ''")
-    chunks = stored(rows.mapInArrow(
-        _chunker, "doc_id long, text_hash long, start int, length int, digest binary"), "chunks")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start")
-    # stored, as Spark splits a hot chunk only in a join of two plain tables
+    holder = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    keys = stored(rows.select("doc_id", "text_hash", text_key(F.col("text")).alias("text_key")), "text-keys")
+    # stored, as Spark splits a hot text or chunk only in a join of two plain tables
+    owners = stored(keys.groupBy("text_key").agg(F.min(holder).alias("owner"), F.max(holder).alias("last"))
+                    .where("owner <> last").select("text_key", "owner"), "first-copies")
+    copies = stored(keys.join(owners, "text_key").where(holder != F.col("owner"))
+                    .select("doc_id", "text_hash", F.col("owner.doc_id").alias("copy_of")).distinct(), "copies")
+
+    chunks = stored(rows.mapInArrow(_chunker(min_run), "doc_id long, text_hash long, at int, digest long"), "chunks")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
     firsts = stored(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where(F.col("first") != F.col("last")).select("digest", "first"), "first-places")
-    repeats = (chunks.join(firsts, "digest").where(place != F.col("first"))
-               .groupBy("doc_id", "text_hash")
-               .agg(F.sort_array(F.collect_set(F.struct(
-                   "start", (F.col("start") + F.col("length")).alias("end")))).alias("found"),
-                    F.sort_array(F.collect_set("first.doc_id")).alias("first_doc_ids")))
-    joined = F.aggregate(
-        "found", F.struct(F.array().cast("array<struct<start:int,end:int>>").alias("done"),
-                          F.lit(-1).alias("start"), F.lit(-1).alias("end")),
-        lambda run, x: F.when(x["start"] == run["end"], F.struct(run["done"], run["start"], x["end"])).otherwise(
-            F.struct(F.when(run["end"] - run["start"] >= min_run,
-                            F.concat(run["done"], F.array(F.struct(run["start"].alias("start"),
-                                                                   run["end"].alias("end")))))
-                     .otherwise(run["done"]).alias("done"), x["start"].alias("start"), x["end"].alias("end"))),
-        lambda run: F.when(run["end"] - run["start"] >= min_run,
-                           F.concat(run["done"], F.array(F.struct(run["start"].alias("start"),
-                                                                  run["end"].alias("end")))))
-        .otherwise(run["done"]))
-    return repeats.select("doc_id", "text_hash", joined.alias("spans"), "first_doc_ids").where(F.size("spans") > 0)
+                    .where("first <> last").groupBy("first.doc_id", "first.text_hash")
+                    .agg(F.collect_list(F.struct("first.at", "digest")).alias("places")), "first-places")
+    holders = small_or_shuffled(stored(firsts.select("text_hash").distinct(), "holders"), BROADCAST_KEYS)
+    same_row = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
+    bodies = rows.join(holders, "text_hash", "left_semi")
+    around = F.arrow_udf(_surroundings(min_run), "array<struct<before:binary,after:binary>>")
+    sources = stored(
+        bodies.join(firsts, same_row(bodies, firsts)).select(
+            firsts["doc_id"], firsts["text_hash"], "places", around("text", F.col("places.at")).alias("around"))
+        .select("doc_id", "text_hash", F.explode(F.arrays_zip("places", "around")).alias("x"))
+        .select("x.places.digest", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash",
+                                            "x.places.at").alias("first"), "x.around.before", "x.around.after")
+        .dropDuplicates(["digest"]), "first-passages")
+    again = chunks.join(sources, "digest").where(place != F.col("first"))
+    known = small_or_shuffled(copies)
+    found = (again.join(known, same_row(again, known), "left_anti").groupBy("doc_id", "text_hash")
+             .agg(F.collect_set(F.struct("at", "before", "after", F.col("first.doc_id").alias("first_doc_id")))
+                  .alias("found")))
+    return (found.withColumns({"copied": F.lit(False), "copy_of": F.lit(None).cast("long")})
+            .unionByName(copies.withColumn("copied", F.lit(True)), allowMissingColumns=True))
 
 
 def drop_repeated_chunks(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """``docs`` with repeated passages cut out of text, and the spans that went.
 
-    Adds removed_spans (byte offsets in the original text, null if none) and
-    first_doc_ids, replacing columns of those names.  No row goes: a full copy keeps
-    its row with an empty text.  Null and empty texts stay as they are.
+    A passage of at least ``min_run`` bytes stays in the earliest document by doc_id,
+    and within one text in its first place; null doc_ids come last.  Rows equal in
+    doc_id and text are one document.  Adds removed_spans (byte offsets in the original
+    text, null if none) and first_doc_ids (the earlier documents with those passages),
+    replacing columns of those names.  No row goes: a full copy of any length keeps its
+    row with an empty text.  Null and empty texts stay as they are.
     """
-    spans = repeated_spans(docs, min_run).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"),
-        F.col("first_doc_ids").alias("_firsts"))
+    repeats = _repeats(docs, min_run).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("found").alias("_found"),
+        F.col("copied").alias("_copied"), F.col("copy_of").alias("_copy_of"))
     rest = [c for c in docs.columns if c.lower() not in ("removed_spans", "first_doc_ids")]
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id"))
+    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("_id"))
                        & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(F.arrow_udf(_without, "string")(
-        docs["text"], F.col("_spans")))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in rest],
-                         F.col("_spans").alias("removed_spans"), F.col("_firsts").alias("first_doc_ids"))
+    spans = "array<struct<start:int,end:int>>"
+    cut = F.arrow_udf(_cutter(min_run), f"text string, spans {spans}, firsts array<long>")(
+        F.when(F.col("_found").isNotNull(), docs["text"]), F.col("_found"))
+    joined = joined.select(*[docs[c] for c in rest], "_copied", "_copy_of", cut.alias("_cut"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end"))).cast(spans)
+    text = F.when(F.col("_copied"), "").otherwise(F.coalesce("_cut.text", "text"))
+    return joined.select(
+        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in rest],
+        F.when(F.col("_copied"), whole).otherwise(F.col("_cut.spans")).alias("removed_spans"),
+        F.when(F.col("_copied"), F.array_compact(F.array("_copy_of"))).otherwise(F.col("_cut.firsts"))
+        .alias("first_doc_ids"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

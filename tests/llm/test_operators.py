@@ -131,6 +131,21 @@ def test_chunks_cut_shared_passages_and_survive_shifts(docs, texts, empty):
     assert chunks.drop_repeated_chunks(empty).count() == 0
 
 
+def test_every_passage_of_the_minimum_length_goes_whole(spark):
+    rng = random.Random(9)
+    rows, expected = [], {}
+    for i in range(0, 600, 2):  # made up: one passage of just the minimum length in two surroundings
+        passage = "".join(rng.choice("abcdefgh é") for _ in range(200)).encode()[:chunks.MIN_RUN].decode(errors="ignore")
+        passage += "z" * (chunks.MIN_RUN - len(passage.encode()))
+        rows += [(i, f"{sentence(rng, 30)}1{passage}2{sentence(rng, 30)}"), (i + 1, f"{sentence(rng, 9)}3{passage}4")]
+        expected[i], expected[i + 1] = rows[-2][1], rows[-1][1].replace(passage, "")
+    rows += [(1000, "short"), (1001, "short"), (1002, "-" * 5000), (1003, f"{'-' * 5000}!")]
+    expected |= {1000: "short", 1001: "", 1003: "!"}
+    out = {r.doc_id: r for r in chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: out[i].text for i in expected} == expected
+    assert out[1].first_doc_ids == [0] and out[1001].first_doc_ids == [1000]
+
+
 def test_contamination_matches_plain_windows(spark, docs, texts, empty):
     items = [(1, " ".join(texts[5].split()[10:25])), (2, "ONE; two!"), (3, None), (4, "..."), (2, "ONE; two!")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
