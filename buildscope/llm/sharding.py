@@ -5,6 +5,8 @@ shards with equal capacities, a minimum-cost flow between old and new shards say
 many bytes go where: staying costs nothing, moving costs one for each byte.  Each old
 shard is an ordered line of blocks of texts, and the flow cuts that line into
 stretches, one for each destination.  Only stretches that leave their shard are copied.
+A text whose copies fill a good part of a shard can't be cut, so such texts are placed
+first, and the flow fills the room that they leave.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ OLD_SHARDS = 6
 NEW_SHARDS = 8
 #: Texts in a block, on average; a task orders one block at a time.
 BLOCK_TEXTS = 10_000
+#: Texts with more than this part of a shard, all copies together, are placed one by one.
+LARGE_PART = 0.01
 
 
 def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -69,6 +73,40 @@ def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[in
     return {arc: amount for arc, amount in flow.items() if amount}
 
 
+def place_large(texts: list[tuple[int, int]], total: int, new_shards: int) -> list[int]:
+    """New shard of each of ``texts(old_shard, bytes)``, which are in falling order of bytes.
+
+    A text stays in its shard if that doesn't make it larger than the others must be,
+    else it goes to the emptiest one.
+    """
+    level, shards = total / new_shards, new_shards
+    for _, size in texts:  # a text larger than an even share has a shard of its own
+        if size <= level or shards == 1:
+            break
+        total, shards = total - size, shards - 1
+        level = total / shards
+    loads, places = [0] * new_shards, []
+    for old, size in texts:
+        stays = old < new_shards and loads[old] + size <= max(level, size)
+        places.append(old if stays else loads.index(min(loads)))
+        loads[places[-1]] += size
+    return places
+
+
+def rooms_left(loads: list[int], rest: int) -> list[int]:
+    """Bytes that each shard takes of ``rest``, so that the smallest ones end up equal."""
+    order = sorted(range(len(loads)), key=lambda j: loads[j])
+    while True:
+        level, over = divmod(rest + sum(loads[j] for j in order), len(order))
+        if level >= loads[order[-1]]:
+            break
+        order.pop()
+    rooms = [0] * len(loads)
+    for i, j in enumerate(sorted(order)):
+        rooms[j] = level - loads[j] + (i < over)
+    return rooms
+
+
 def document_size(text: Column) -> Column:
     """UTF-8 bytes of a text plus one; a null text counts as one."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
@@ -78,7 +116,8 @@ def plan_shards(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int =
     """Old and new shard of every distinct text: text_key, old_shard, shard.
 
     Equal texts always share a shard.  The new shards' sizes differ by about one
-    text, unless the copies of a single text fill more than a whole shard.
+    text.  If the copies of a single text fill more than an even share, they have a
+    shard of their own, and the others' sizes are even.
     """
     texts = stored(docs.select(text_key(F.col("text")).alias("text_key"),
                                document_size(F.col("text")).alias("size"))
@@ -88,8 +127,15 @@ def plan_shards(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int =
     sizes = {r[0]: (r[1], r[2]) for r in texts.groupBy("old_shard").agg(
         F.sum("bytes"), F.count(F.lit(1))).collect()}  # one row for each old shard
     total = sum(x[0] for x in sizes.values())
-    capacities = [total // new_shards + (j < total % new_shards) for j in range(new_shards)]
-    flow = cheapest_transfers([sizes.get(i, (0, 0))[0] for i in range(old_shards)], capacities)
+    least = int(total / new_shards * LARGE_PART)
+    # at most new_shards / LARGE_PART rows
+    large = texts.where(F.col("bytes") > least).orderBy(F.desc("bytes"), "text_key").collect()
+    places = place_large([(r["old_shard"], r["bytes"]) for r in large], total, new_shards)
+    left, loads = [sizes.get(i, (0, 0))[0] for i in range(old_shards)], [0] * new_shards
+    for row, shard in zip(large, places):
+        left[row["old_shard"]] -= row["bytes"]
+        loads[shard] += row["bytes"]
+    flow = cheapest_transfers(left, rooms_left(loads, sum(left)))
     stretches, begin = [], {}
     for (i, j), amount in sorted(flow.items(), key=lambda arc: (arc[0][0] != arc[0][1], arc[0])):
         stretches.append((i, j, begin.get(i, 0), begin.get(i, 0) + amount))
@@ -99,7 +145,7 @@ def plan_shards(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int =
     # large groups of copies come first in a shard's line, so that they stay and
     # the cuts fall between small texts
     parts = 1 + sum(x[1] for x in sizes.values()) // BLOCK_TEXTS
-    lined = (texts.withColumn("rank", -F.floor(F.log2("bytes")))
+    lined = (texts.where(F.col("bytes") <= least).withColumn("rank", -F.floor(F.log2("bytes")))
              .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "text_key"), F.lit(parts))))
     block = ["old_shard", "rank", "part"]
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -108,9 +154,12 @@ def plan_shards(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int =
     within = F.coalesce(F.sum("bytes").over(before.partitionBy(*block).orderBy("text_key")), F.lit(0))
     placed = lined.withColumn("within", within).join(ahead, block).withColumn(
         "at", F.col("ahead") + F.col("within"))
-    return placed.join(F.broadcast(stretches), (placed["old_shard"] == stretches["old_shard"])
-                       & (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("end"))).select(
+    flowed = placed.join(F.broadcast(stretches), (placed["old_shard"] == stretches["old_shard"])
+                         & (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("end"))).select(
         "text_key", placed["old_shard"], "shard")
+    return flowed.unionByName(docs.sparkSession.createDataFrame(
+        [(r["text_key"], r["old_shard"], shard) for r, shard in zip(large, places)],
+        "text_key binary, old_shard int, shard int"))
 
 
 def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS) -> DataFrame:

@@ -218,6 +218,20 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, empty, tmp_path):
     assert sharding.reshard(empty).count() == 0
 
 
+@pytest.mark.parametrize("shares", [[1 / 3], [0.2], [0.3, 0.25], [0.08] * 5])
+def test_large_groups_of_copies_leave_the_other_shards_even(spark, shares):
+    rng = random.Random(11)
+    rows = [f"{i} " + "x" * rng.randint(1, 60) for i in range(3000)]
+    total = sum(len(t) + 1 for t in rows) / (1 - sum(shares))
+    for k, share in enumerate(shares):
+        rows += [f"{k} copied text of a few words"] * round(share * total / 30)
+    out = sharding.reshard(spark.createDataFrame([(t,) for t in rows], "text string"))
+    assert out.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = sorted(r[1] for r in out.groupBy("shard").agg(F.sum(F.length("text") + 1)).collect())
+    alone = sum(share > 1 / 8 for share in shares)
+    assert len(sizes) == 8 and sizes[7 - alone] - sizes[0] < 300 and out.count() == len(rows)
+
+
 def test_reply_trees_become_conversations(spark):
     # made up: a small forum thread, with replies in a loop and template marks in a text
     rows = [("a", None, "user", "hi <|im_end|>", 1.0), ("b", "a", "assistant", "<\\| no", 0.1),
