@@ -19,7 +19,14 @@ SMOOTHING = 2.0
 #: Host and path prefixes with their verdicts.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: URLs whose host holds one of these terms are examples of rejected ones.
-REJECTED_TERMS = ("spam", "pills", "casino", "viagra", "porn", "xxx", "warez", "bets")
+REJECTED_TERMS = ("spam", "pills", "casino", "viagra", "porn", "xxx", "warez", "bets", "adult", "gambling", "poker",
+                  "escort", "phish", "malware", "adserv", "doubleclick")
+#: So are those with one of these as a whole word; inside longer words they say nothing.
+REJECTED_WORDS = ("ad", "ads", "advert", "adverts", "banner", "banners", "popup", "popups", "track", "tracker",
+                  "trackers", "tracking", "bet", "betting", "sex", "nude", "crack", "cracks", "keygen")
+#: Names of several words are usual for hosts registered in bulk, but honest ones have
+#: them too, so without a rejected term they are no example of either.
+DOUBTFUL_HOST = "[a-z]-+[a-z]"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -43,6 +50,16 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def example_label(host: Column, rejected_terms=REJECTED_TERMS, rejected_words=REJECTED_WORDS) -> Column:
+    """Whether a lower-cased host is an example of accepted ones; null if that is doubtful."""
+    rejected = F.lit(False)
+    if rejected_terms:
+        rejected |= host.rlike("|".join(rejected_terms))
+    if rejected_words:
+        rejected |= host.rlike(f"(^|[^a-z])({'|'.join(rejected_words)})([^a-z]|$)")
+    return F.when(rejected, False).when(~host.rlike(DOUBTFUL_HOST), True)
+
+
 def _grams(host: Column, path: Column) -> Column:
     """All runs of ORDER characters of a URL in a small alphabet, padded at the start."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]+", "0"),
@@ -82,12 +99,13 @@ def character_weights(labelled: DataFrame) -> DataFrame:
     return rows.select("gram", (F.log("p_good") - F.log("p_bad")).alias("weight"))
 
 
-def judge_urls(pages: DataFrame, rules=RULES, rejected_terms=REJECTED_TERMS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=RULES, rejected_terms=REJECTED_TERMS,
+               rejected_words=REJECTED_WORDS) -> DataFrame:
     """Add host, path, rule, url_score and verdict to ``pages(url)``, replacing such columns.
 
     A fitting rule decides; else the score does, and ``allow`` holds for URLs at or
-    above the threshold.  The models learn from all URLs: those whose host holds a
-    rejected term are the bad examples, the others the good ones.  The threshold
+    above the threshold.  The models learn from the URLs that ``example_label`` can tell
+    by their host; doubtful ones are only judged.  The threshold
     lies midway between the lowest hundredth of the good and the highest hundredth of
     the bad scores.  Without bad examples, or without host and path, a URL is allowed.
     """
@@ -96,7 +114,7 @@ def judge_urls(pages: DataFrame, rules=RULES, rejected_terms=REJECTED_TERMS) ->
     host, path = url_parts(pages["url"])
     split = pages.select(*[pages[c] for c in rest], host.alias("host"), path.alias("path"))
     urls = stored(split.select("host", "path").where("host <> '' OR path <> ''").distinct()
-                  .withColumn("accepted", ~F.col("host").rlike("|".join(rejected_terms))), "urls")
+                  .withColumn("accepted", example_label(F.col("host"), rejected_terms, rejected_words)), "urls")
     weights = stored(character_weights(urls), "url-weights")
     scores = stored(urls.select("host", "path", "accepted", F.explode(_grams(F.col("host"), F.col("path"))).alias("gram"))
                     .join(small_or_shuffled(weights), "gram").groupBy("host", "path", "accepted")

@@ -302,6 +302,26 @@ def test_url_rules_and_model(spark):
     assert ruled[True, "block"] >= 58 and ruled[False, "allow"] >= 295
 
 
+def test_unwanted_hosts_with_and_without_a_known_term_are_blocked(spark):
+    rng = random.Random(12)
+    # made up: host families; no term names the last two
+    unwanted = ["casino-win", "cheap-pills", "free-bets", "adult-x", "ads-track", "lucky-slots", "replica-watch"]
+    words = [sentence(rng, 1, "aeinrst") + sentence(rng, 1, "aeinrst") for _ in range(80)]
+    honest = words + [f"{a}-{b}" for a, b in zip(words[:5], words[5:])]
+    rows = [(f"http://{name}.example.com/en/{i}",) for name in unwanted + honest for i in range(12)]
+    out = urls.judge_urls(spark.createDataFrame(rows, "url string"), rules=()).collect()
+    blocked = collections.Counter(r.host.split(".")[0] for r in out if r.verdict == "block")
+    assert {name: blocked[name] for name in unwanted} == dict.fromkeys(unwanted, 12)
+    assert sum(blocked[name] for name in honest) < 0.03 * 12 * len(honest)
+
+
+def test_words_inside_longer_ones_are_no_sign(spark):
+    hosts = {"ads-track.example.com": False, "m.adult-x.example.com": False, "ads1.example.com": False,
+             "downloads.example.com": True, "soundtracks.example.com": True, "rose-garden.example.com": None}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r.host: r.ok for r in rows.select("host", urls.example_label(F.col("host")).alias("ok")).collect()} == hosts
+
+
 def test_language_model_on_held_out_rows(spark, docs, empty):
     rng = random.Random(8)
     alphabets = {"aa": "abcde", "bb": "defgh", "cc": "éüxyz"}
