@@ -20,6 +20,19 @@ def duration_micros(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970 to a timestamp without zone."""
+    return duration_micros(F.to_timestamp_ntz(F.lit(_EPOCH)), ts)
+
+
+def from_micros(micros) -> Column:
+    """Timestamp without zone so many microseconds after 1970; exact inverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", _c(micros), F.to_timestamp_ntz(F.lit(_EPOCH)))
+
+
 def duration_seconds(start, end) -> Column:
     """Fractional seconds from ``start`` to ``end`` as a double."""
     return duration_micros(start, end) / F.lit(float(_US_PER_S))

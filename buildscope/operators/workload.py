@@ -11,10 +11,6 @@ HOUR = 3_600_000_000
 BLOCK = 60_000_000
 
 
-def _micros(ts: str) -> Column:
-    return C.duration_micros(F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
-
-
 def _number(at: Column, size: int) -> Column:
     """Number of the stretch of ``size`` microseconds that a moment falls into, exactly."""
     return ((at - F.pmod(at, F.lit(size))) / size).cast("long")
@@ -30,7 +26,7 @@ def worker_load_hourly(steps: DataFrame) -> DataFrame:
     task sees all changes: totals run within a minute first, then over the minutes of an
     hour, and at last over one row for each hour.
     """
-    spans = steps.select("run_id", _micros("started_at").alias("start"), _micros("completed_at").alias("end")
+    spans = steps.select("run_id", C.epoch_micros("started_at").alias("start"), C.epoch_micros("completed_at").alias("end")
                          ).where("end > start")
     parts = spans.select("run_id", "start", "end", F.explode(F.sequence(
         _number(F.col("start"), HOUR), _number(F.col("end") - 1, HOUR))).alias("hour"))
@@ -54,7 +50,7 @@ def worker_load_hourly(steps: DataFrame) -> DataFrame:
     carried = F.coalesce(F.sum("sum").over(before.orderBy("hour")), F.lit(0))  # one row for each hour of the calendar
     peaks = hours.select("hour", (carried + F.col("peak")).alias("peak_steps"))
     return used.join(peaks, "hour").select(
-        F.timestamp_add("HOUR", F.col("hour").cast("int"), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))).alias("hour"),
+        C.from_micros(F.col("hour") * HOUR).alias("hour"),
         "peak_steps", "runs", (F.col("busy") / 1_000_000).alias("busy_seconds"))
 
 

@@ -44,3 +44,9 @@ def has_data(path: str) -> bool:
         if files.next().getPath().getName().endswith(".parquet"):
             return True
     return False
+
+
+def make_folder(path: str) -> None:
+    """Create a folder, and those above it, unless it is there."""
+    system, location = _locate(path)
+    system.mkdirs(location)
