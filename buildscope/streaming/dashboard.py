@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,53 +29,73 @@ from buildscope.sources.storage import make_folder
 from buildscope.sources.tables import read_stream, read_table
 
 CHANGE = "run_id long, pipeline_id long, triggered long, status string, completed long, seq long, sign int"
-RUN_STATE = ("stored boolean, pipeline_id long, triggered long, status string, completed long, "
-             "seq long, end_seq long")
+#: Runs with neighbouring ids whose states are kept, and brought up to date, together.
+BLOCK = 4096
 #: Microseconds in a day.
 DAY = 86_400_000_000
 #: Arrival number of what the runs table says, before any event.
 STORED = -1
 
 
-def _value(x):
-    return None if pd.isna(x) else x if isinstance(x, str) else int(x)
-
-
-def track_run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply news of one run; yield the run as it was, with sign -1, and as it is, with sign 1."""
-    stored, pipeline, triggered, status, completed, seq, end_seq = state.get if state.exists else (
-        False, None, None, None, None, STORED, STORED)
-    before = (stored, pipeline, triggered, status, completed, seq)
-    for batch in batches:
-        for row in batch.itertuples():
-            if row.seq == STORED:
-                stored, pipeline, triggered = True, _value(row.pipeline_id), _value(row.triggered)
-                status = status if seq > STORED else _value(row.status)
-                completed = completed if end_seq > STORED else _value(row.completed)
-                continue
-            if row.seq > seq:
-                seq, status = int(row.seq), row.status
-            if row.ends and row.seq > end_seq:
-                end_seq, completed = int(row.seq), _value(row.completed)
-    state.update((stored, pipeline, triggered, status, completed, seq, end_seq))
-    after = (stored, pipeline, triggered, status, completed, seq)
+_NUMBERS = {name: "Int64" for name in ("pipeline_id", "triggered", "completed", "seq", "end_seq")}
+_RUN = ["pipeline_id", "triggered", "status", "completed"]
+
+
+def _pack(runs: pd.DataFrame) -> bytes:
+    table, out = pa.Table.from_pandas(runs), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _newer(runs: pd.DataFrame, news: pd.DataFrame, mark: str, columns: list[str]) -> None:
+    """Take ``columns`` of each run's latest news, unless ``mark`` says that newer ones were seen."""
+    latest = news.drop_duplicates("run_id", keep="last").set_index("run_id")
+    latest = latest[latest["seq"] > runs.loc[latest.index, mark].fillna(STORED - 1)]
+    runs.loc[latest.index, columns] = latest[columns]
+    runs.loc[latest.index, mark] = latest["seq"]
+
+
+def track_runs(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Apply news of a block of runs; yield changed ones as they were, with sign -1, and as they are, with sign 1."""
+    news = pd.concat(batches).astype({n: t for n, t in _NUMBERS.items() if n != "end_seq"}).sort_values("seq")
+    if state.exists:
+        before = pa.ipc.open_stream(state.get[0]).read_all().to_pandas()
+    else:
+        before = pd.DataFrame(columns=[*_RUN, "seq", "end_seq", "stored"], index=pd.Index([], name="run_id", dtype="int64"))
+    before = before.astype(_NUMBERS | {"status": "string", "stored": "boolean"})
+    touched = pd.Index(news["run_id"].unique(), name="run_id")
+    runs = before.reindex(before.index.union(touched))
+    rows = news[news["seq"] == STORED]
+    known = rows.drop_duplicates("run_id", keep="last").set_index("run_id")
+    runs.loc[known.index, ["pipeline_id", "triggered"]] = known[["pipeline_id", "triggered"]]
+    runs.loc[known.index, "stored"] = True
+    _newer(runs, news, "seq", ["status"])
+    _newer(runs, news[news["ends"] | (news["seq"] == STORED)], "end_seq", ["completed"])
+    state.update((_pack(runs),))
+
     # events of runs that are stored nowhere wait in the state
-    known = [(x, sign) for x, sign in ((before, -1), (after, 1)) if x[0]] if before != after else []
-    yield pd.DataFrame([(key[0], *x[1:], sign) for x, sign in known],
-                       columns=["run_id", "pipeline_id", "triggered", "status", "completed", "seq", "sign"]).astype(
-        {"pipeline_id": "Int64", "triggered": "Int64", "completed": "Int64"})
+    old, new = before.reindex(touched), runs.loc[touched]
+    same = (old["stored"].fillna(False) == new["stored"].fillna(False))
+    for name in _RUN:
+        same &= (old[name] == new[name]).fillna(False) | (old[name].isna() & new[name].isna())
+    for table, sign in ((old, -1), (new, 1)):
+        changed = table[~same & table["stored"].fillna(False)]
+        if len(changed):
+            yield changed[[*_RUN, "seq"]].reset_index().assign(sign=sign)
 
 
 def run_changes(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """Changes to runs from a stream of stored runs and a stream of run events (see ``track_run``)."""
+    """Changes to runs from a stream of stored runs and a stream of run events (see ``track_runs``)."""
     stored = runs.select(F.col("id").alias("run_id"), "pipeline_id", C.epoch_micros("triggered_at").alias("triggered"),
                          "status", C.epoch_micros("completed_at").alias("completed"),
                          F.lit(STORED).cast("long").alias("seq"), F.lit(False).alias("ends"))
     news = events.select("run_id", F.lit(None).cast("long").alias("pipeline_id"), F.lit(None).cast("long").alias("triggered"),
                          "status", C.epoch_micros("ts").alias("completed"), "seq",
                          F.col("kind").isin(*TERMINAL_RUN).alias("ends"))
-    return stored.unionByName(news).groupBy("run_id").applyInPandasWithState(
-        track_run, CHANGE, RUN_STATE, "append", "NoTimeout")
+    blocks = stored.unionByName(news).withColumn("block", F.floor(F.col("run_id") / BLOCK))
+    return blocks.groupBy("block").applyInPandasWithState(
+        track_runs, CHANGE, "runs binary", "append", "NoTimeout")
 
 
 def running_totals(changes: DataFrame, newest: list[int]) -> DataFrame:

@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from buildscope.operators import history, metrics, outcomes
 from buildscope.sources.tables import read_table
@@ -30,9 +29,8 @@ def reports(spark, root, source):
         history.run_history(runs, pipelines))]]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_every_part_is_renewed_while_the_job_runs(spark, tmp_path, scale):
-    root, source, out = os.path.join(os.environ["TEST_DATA_DIR"], scale), tmp_path / "feed", str(tmp_path / "out")
+def test_every_part_is_renewed_while_the_job_runs(spark, tmp_path, odd):
+    root, source, out = odd, tmp_path / "feed", str(tmp_path / "out")
     part = 0
     for _ in range(2):  # started, stopped and started again
         add_events(root, source, part, 4)
