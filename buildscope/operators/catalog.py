@@ -191,8 +191,8 @@ def validate_connections(requests: DataFrame, integrations: DataFrame,
 
     missing_fields (owner, name, full_name or clone_url null or empty),
     no_integration (the user has no code-host link), already_connected
-    (the user already has that github_repo_id, stored or earlier in the
-    batch by seq), else accepted.  The link attached is always the user's
+    (the user already has that github_repo_id, stored or by an
+    earlier request that isn't refused itself), else accepted.  The link attached is always the user's
     own (lowest-id) integration, whatever the request claims.
     """
     links = integrations.select("user_id", F.col("id").alias("github_integration_id")) \
@@ -200,14 +200,14 @@ def validate_connections(requests: DataFrame, integrations: DataFrame,
     stored = repos.select("user_id", "github_repo_id", F.lit(True).alias("_stored")) \
         .dropDuplicates(["user_id", "github_repo_id"])
     requests = requests.drop("github_integration_id")
-    first = requests.groupBy("user_id", "github_repo_id").agg(F.min("seq").alias("_first"))
-    x = (requests.join(links, "user_id", "left")
-         .join(stored, ["user_id", "github_repo_id"], "left")
-         .join(first, ["user_id", "github_repo_id"], "left"))
     blank = None
     for c in ["owner", "name", "full_name", "clone_url"]:
         b = F.col(c).isNull() | (F.col(c) == "")
         blank = b if blank is None else blank | b
+    first = requests.groupBy("user_id", "github_repo_id").agg(F.min(F.when(~blank, F.col("seq"))).alias("_first"))
+    x = (requests.join(links, "user_id", "left")
+         .join(stored, ["user_id", "github_repo_id"], "left")
+         .join(first, ["user_id", "github_repo_id"], "left"))
     verdict = (F.when(blank | F.col("github_repo_id").isNull(), "missing_fields")
                .when(F.col("github_integration_id").isNull(), "no_integration")
                .when(F.col("_stored").isNotNull() | (F.col("_first") < F.col("seq")),
@@ -229,33 +229,68 @@ def claim_pipelines(pipelines: DataFrame, claims: DataFrame) -> DataFrame:
                     "repo_name", "branch", "created_at"))
 
 
+LISTED_REPOSITORY = ("struct<id:long,name:string,full_name:string,owner:struct<login:string>,clone_url:string,"
+                     "private:boolean,default_branch:string,description:string,updated_at:string>")
+
+
+def newest_fetches(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pages of each user's newest complete fetch, and the fetches that are incomplete.
+
+    A fetch is complete if every page's body is a JSON array; an error object, or a body
+    cut short, makes it incomplete.  Repeated pages count once.
+    """
+    pages = pages.dropDuplicates(["fetch_id", "page"])
+    fetches = pages.groupBy("user_id", "fetch_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("pages"),
+        F.sum(F.json_array_length("body").isNull().cast("int")).alias("failed_pages"))
+    newest = fetches.where("failed_pages = 0").groupBy("user_id").agg(
+        F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+    return pages.join(newest, ["user_id", "fetch_id"], "left_semi"), fetches.where("failed_pages > 0")
+
+
 def repo_catalog(pages: DataFrame) -> DataFrame:
-    """Flatten saved repository listing pages to one row per repository.
+    """Flatten listing pages ``(user_id, page, body)`` to one row per listed repository.
+
+    owner.login becomes owner, a null or empty default branch is ``main``, and private
+    defaults to false.  A repository that a user's pages list twice counts where it
+    stands first.  Bodies that are not JSON arrays yield no rows.
+    """
+    return _listed(pages).fillna({"private": False})
+
+
+def _listed(pages: DataFrame) -> DataFrame:
+    arrays = pages.where(F.json_array_length("body").isNotNull())
+    items = arrays.select("user_id", "page", F.posexplode(F.from_json("body", f"array<{LISTED_REPOSITORY}>")).alias("pos", "r"))
+    first = items.where("r.id IS NOT NULL").groupBy("user_id", F.col("r.id").alias("github_repo_id")).agg(
+        F.min_by(F.struct("page", "pos", "r"), F.struct("page", "pos")).alias("i"))
+    return first.select("user_id", "i.page", "i.pos", "github_repo_id", "i.r.name", "i.r.full_name",
+                        F.col("i.r.owner.login").alias("owner"), "i.r.clone_url", "i.r.private",
+                        C.or_default(F.col("i.r.default_branch"), "main").alias("default_branch"), "i.r.description")
+
+
+def compare_listings(repositories: DataFrame, pages: DataFrame) -> DataFrame:
+    """How connected repositories stand in their users' newest complete listing.
 
-    ``pages`` has (user_id, page, body) with body a JSON array of listing
-    items.  owner.login becomes owner; a null or empty default branch is
-    ``main``; private defaults to false.  Bodies that are not JSON arrays
-    yield no rows.
+    ``pages`` as from ``newest_fetches``.  One row for each repository whose user has a
+    listing: id, state (same, changed, or gone if not listed), and the listed full_name,
+    clone_url, default_branch and private.
     """
-    from pyspark.sql import types as T
-    item = T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
-        T.StructField("full_name", T.StringType()),
-        T.StructField("owner", T.StructType([T.StructField("login", T.StringType())])),
-        T.StructField("clone_url", T.StringType()), T.StructField("private", T.BooleanType()),
-        T.StructField("default_branch", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("updated_at", T.StringType())])
-    parsed = pages.select("user_id", "page",
-                          F.from_json("body", T.ArrayType(item), {"mode": "PERMISSIVE"})
-                          .alias("items"))
-    return (parsed.select("user_id", "page", F.posexplode("items").alias("pos", "r"))
-            .select("user_id", "page", "pos", F.col("r.id").alias("github_repo_id"),
-                    F.col("r.name").alias("name"), F.col("r.full_name").alias("full_name"),
-                    F.col("r.owner.login").alias("owner"), F.col("r.clone_url").alias("clone_url"),
-                    F.coalesce(F.col("r.private"), F.lit(False)).alias("private"),
-                    C.or_default(F.col("r.default_branch"), "main").alias("default_branch"),
-                    F.col("r.description").alias("description")))
+    fields = ["full_name", "clone_url", "default_branch", "private"]
+    listed = _listed(pages).select("user_id", "github_repo_id", F.struct(*fields).alias("listed"))
+    stored = repositories.join(pages.select("user_id").distinct(), "user_id", "left_semi").select(
+        "id", "user_id", "github_repo_id", F.struct(*fields).alias("stored"))
+    state = F.when(F.col("listed").isNull(), "gone").when(F.col("listed").eqNullSafe(F.col("stored")), "same").otherwise("changed")
+    return stored.join(listed, ["user_id", "github_repo_id"], "left").select(
+        "id", state.alias("state"), *[f"listed.{c}" for c in fields])
+
+
+def apply_listings(repositories: DataFrame, compared: DataFrame) -> DataFrame:
+    """``repositories`` with the listed values of changed ones; gone ones stay connected as they are."""
+    news = compared.where("state = 'changed'").select("id", F.struct("full_name", "clone_url", "default_branch", "private").alias("n"))
+    joined = repositories.join(news, "id", "left")
+    return joined.select(*[F.when(F.col("n").isNull(), F.col(c)).otherwise(F.col(f"n.{c}")).alias(c)
+                           if c in ("full_name", "clone_url", "default_branch", "private") else F.col(c)
+                           for c in repositories.columns])
 
 
 INTEGRATION_STATUS_SQL = """

@@ -83,16 +83,22 @@ def validate_users(spark: SparkSession, root: str, incoming: DataFrame) -> DataF
     return K.validate_users(incoming, read_table(spark, root, "users"))
 
 
-def validate_connections(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "connection_requests").dropDuplicates(["seq"])
+
+
+def validate_connections(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    """Check connection requests (default: the stored ones); the first failure wins."""
+    requests = requests if requests is not None else _requests(spark, root)
     return K.validate_connections(requests, read_table(spark, root, "github_integrations"),
                                   read_table(spark, root, "github_repositories"))
 
 
-def connect_repos(spark: SparkSession, root: str, requests: DataFrame,
+def connect_repos(spark: SparkSession, root: str, requests: DataFrame | None = None,
                   at: str = "2024-04-01 00:00:00", out: str | None = None) -> DataFrame:
     """Append accepted connection requests, each bound to a got-or-created pipeline.
 
-    Requests are validated first; accepted ones get their pipeline by
+    Requests (default: the stored ones) are validated first; accepted ones get their pipeline by
     (clone_url, default branch) exactly as pushes do, new keys creating one
     pipeline owned by the requester.  Writes the next pipelines and
     repositories tables and returns the appended repository rows.
@@ -102,6 +108,7 @@ def connect_repos(spark: SparkSession, root: str, requests: DataFrame,
     repos = read_table(spark, root, "github_repositories")
     integrations = read_table(spark, root, "github_integrations")
     pipelines = read_table(spark, root, "pipelines")
+    requests = requests if requests is not None else _requests(spark, root)
     checked = K.validate_connections(requests, integrations, repos)
     ok = checked.filter(F.col("verdict") == "accepted").withColumn(
         "default_branch", F.coalesce(F.nullif("default_branch", F.lit("")), F.lit("main")))
@@ -133,9 +140,26 @@ def claim_projects(spark: SparkSession, root: str, claims: DataFrame) -> DataFra
     return K.claim_pipelines(read_table(spark, root, "pipelines"), claims)
 
 
-def repo_catalog(spark: SparkSession, root: str, pages: DataFrame) -> DataFrame:
+def repo_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """All repositories in each user's newest complete listing."""
+    pages, _ = K.newest_fetches(read_table(spark, root, "listing_pages"))
     return K.repo_catalog(pages)
 
 
+def sync_repo_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Correct connected repositories that were renamed, moved or given another default branch.
+
+    Writes the next ``github_repositories`` table and the ``incomplete_fetches`` under
+    ``out``; returns how each repository compares with its user's newest listing.
+    """
+    out = out or new_work_dir(spark, "sync_repo_listings")
+    repositories = read_table(spark, root, "github_repositories")
+    pages, incomplete = K.newest_fetches(read_table(spark, root, "listing_pages"))
+    incomplete.write.mode("overwrite").parquet(f"{out}/incomplete_fetches")
+    compared = write_result(spark, K.compare_listings(repositories, pages), "compared", f"{out}/compared")
+    K.apply_listings(repositories, compared).write.mode("overwrite").parquet(f"{out}/github_repositories.parquet")
+    return compared
+
+
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return _violations({n: read_table(spark, root, n) for n in STORED_TABLES})

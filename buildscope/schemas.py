@@ -64,6 +64,13 @@ DELIVERIES = T.StructType([
     T.StructField("body", _S, True),
 ])
 
+CONNECTION_REQUESTS = _struct(
+    ("seq", _L), ("ts", _TS), ("user_id", _L), ("github_repo_id", _L), ("owner", _S),
+    ("name", _S), ("full_name", _S), ("clone_url", _S), ("default_branch", _S),
+    ("private", _B), ("webhook_id", _L), ("webhook_secret", _S))
+
+LISTING_PAGES = _struct(("fetch_id", _L), ("user_id", _L), ("fetched_at", _TS), ("page", _I), ("body", _S))
+
 # The seven stored tables of the service.
 STORED_TABLES: dict[str, T.StructType] = {
     "users": USERS,
@@ -82,6 +89,8 @@ FEEDS: dict[str, T.StructType] = {
     "output_chunks": OUTPUT_CHUNKS,
     "config_files": CONFIG_FILES,
     "deliveries": DELIVERIES,
+    "connection_requests": CONNECTION_REQUESTS,
+    "listing_pages": LISTING_PAGES,
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, **FEEDS}
