@@ -25,34 +25,16 @@ def _when(cond, value):
 def run_event_state(events: DataFrame) -> DataFrame:
     """Per run: (run_id, last_seq, last_status, end_seq, end_ts) of the feed.
 
-    The result is itself foldable: combining two partial states by taking the
-    higher seq gives the state of the union, which the streaming job uses.
+    Copies of a seq change nothing, so ``events`` may be a stream or hold repeats.
     """
     term = F.col("kind").isin(*TERMINAL_RUN)
-    return (events.dropDuplicates(["seq"])
-            .groupBy("run_id")
+    return (events.groupBy("run_id")
             .agg(F.max("seq").alias("last_seq"),
                  F.max_by("status", "seq").alias("last_status"),
                  F.max(_when(term, F.col("seq"))).alias("end_seq"),
                  F.max_by(_when(term, F.col("ts")), _when(term, F.col("seq"))).alias("end_ts")))
 
 
-def reduce_run_state(states: DataFrame) -> DataFrame:
-    """One state row per run from any number of partial states (highest seq wins)."""
-    return (states.groupBy("run_id")
-            .agg(F.max("last_seq").alias("_ls"),
-                 F.max_by("last_status", "last_seq").alias("last_status"),
-                 F.max("end_seq").alias("_es"),
-                 F.max_by("end_ts", "end_seq").alias("end_ts"))
-            .select("run_id", F.col("_ls").alias("last_seq"), "last_status",
-                    F.col("_es").alias("end_seq"), "end_ts"))
-
-
-def merge_run_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two run states (e.g. stored state and a new micro-batch's)."""
-    return reduce_run_state(a.unionByName(b))
-
-
 def apply_run_state(runs: DataFrame, state: DataFrame) -> DataFrame:
     """Current runs: status of the last event, completed_at of the last end."""
     s = state.select(F.col("run_id").alias("id"), "last_status", "end_ts")

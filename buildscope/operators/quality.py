@@ -1,7 +1,7 @@
 """Audit of the stored tables against their declared keys and constraints.
 
-Each rule is one distributed check: repeated values by an aggregate joined
-back to the rows, missing parents by an anti-join, nulls by a filter.  All
+Each rule is one distributed check: repeated ids by an aggregate, other repeated
+values by one joined back to the rows, missing parents by an anti-join, nulls by a filter.  All
 checks are unioned into one result of (table_name, rule, id).
 """
 
@@ -69,7 +69,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts: list[DataFrame] = []
     for name, df in tables.items():
         parts.append(_null_breaches(df, name))
-        parts.append(_tag(_repeated(df.select("id"), ["id"]), name, "pk"))
+        ids = df.where("id IS NOT NULL").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(_tag(ids.where("n > 1"), name, "pk"))
         for cols in UNIQUE.get(name, []):
             parts.append(_tag(_repeated(df.select("id", *cols), cols), name,
                               "unique:" + "+".join(cols)))

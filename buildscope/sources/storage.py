@@ -6,6 +6,8 @@ object store behave alike.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,26 @@ def has_data(path: str) -> bool:
     return False
 
 
+def schema_samples(files: list[str]) -> list[str]:
+    """One Parquet file for each distinct schema among ``files``.
+
+    Only the files' footers are read, many at a time.
+    """
+    spark = SparkSession.builder.getOrCreate()
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def schema_of(path: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        return list(dict(zip(pool.map(schema_of, files), files)).values())
+
+
 def make_folder(path: str) -> None:
     """Create a folder, and those above it, unless it is there."""
     system, location = _locate(path)

@@ -1,7 +1,7 @@
 """Typed scans of the stored tables and feeds.
 
 Every table is read with its declared schema, never inferred.  Before the scan
-the files' own schema is compared with the declaration: a missing column or a
+every file's own schema is compared with the declaration: a missing column or a
 column of another type fails the job instead of silently turning into nulls.
 Extra columns are ignored, and column pruning and filter pushdown still reach
 the Parquet scan because the read is a plain ``spark.read.parquet``.
@@ -9,10 +9,12 @@ the Parquet scan because the read is a plain ``spark.read.parquet``.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from buildscope import schemas
-from buildscope.sources.storage import exists, is_file
+from buildscope.sources.storage import exists, is_file, schema_samples
 
 
 class SchemaMismatch(ValueError):
@@ -60,8 +62,13 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 def read_parquet_checked(spark: SparkSession, path: str,
                          schema: T.StructType, what: str | None = None) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the files fit."""
-    found = spark.read.parquet(path).schema
-    check_schema(found, schema, what or path)
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, what or path)
+    files = [] if is_file(path) else [unquote(file) for file in found.inputFiles()]
+    # Spark takes one file's schema for all, and would fill a column that others lack with nulls
+    for sample in schema_samples(files) if len(files) > 1 else []:
+        inside = spark.read.option("basePath", path).parquet(sample).schema
+        check_schema(inside, schema, f"{what or path}, {sample}")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from buildscope.functions import columns as C
 from buildscope.operators import history as H
 from buildscope.operators.outcomes import TERMINAL_RUN
-from buildscope.plans.store import read_latest, write_version
+from buildscope.plans.store import latest_version, read_latest, write_version
 from buildscope.sources.storage import make_folder
 from buildscope.sources.tables import read_stream, read_table
 
@@ -124,7 +124,9 @@ def running_totals(changes: DataFrame, newest: list[int]) -> DataFrame:
         total(status.isin("pending", "running").cast("int")).alias("pending"),
         total(spent.isNotNull().cast("int")).alias("timed"), total(spent).alias("spent"),
         total(finished.cast("int")).alias("finished"), total((finished & spent.isNotNull()).cast("int")).alias("finished_timed"),
-        total(F.when(finished, spent)).alias("finished_spent"), F.max_by(now, F.when(sign == 1, F.col("seq"))).alias("now"))
+        total(F.when(finished, spent)).alias("finished_spent"), F.max_by(now, F.when(sign == 1, F.col("seq"))).alias("now"),
+        F.max_by(F.struct("status", "triggered"), F.when(sign == 1, F.struct(
+            F.col("triggered").isNull().alias("undated"), "triggered", "run_id", "seq"))).alias("latest"))
 
 
 def _in_order(rows: DataFrame, order: list[Column], fields: list[Column], name: str) -> DataFrame:
@@ -171,6 +173,15 @@ def dashboard_of(totals: DataFrame, pipelines: DataFrame, newest: DataFrame, as_
     return summary.crossJoin(daily).crossJoin(trend).crossJoin(top).crossJoin(history)  # five single rows
 
 
+def overview_of(totals: DataFrame, pipelines: DataFrame) -> DataFrame:
+    """Every pipeline with its number of runs and the state of its latest one, newest pipeline first."""
+    per = totals.where("part = 'pipeline'").select(F.col("item").alias("id"), "total", "latest")
+    return pipelines.join(per, "id", "left").select(
+        *pipelines.columns, F.coalesce("total", F.lit(0).cast("long")).alias("total_runs"),
+        F.col("latest.status").alias("last_status"), C.from_micros("latest.triggered").alias("last_run_at")
+    ).orderBy(F.col("created_at").desc_nulls_first(), F.desc("id"))
+
+
 def start_dashboard(spark: SparkSession, root: str, out: str, source: str | None = None, as_of: str = "2024-03-31",
                     every: str = "10 seconds") -> list[StreamingQuery]:
     """Start to keep the dashboard under ``out`` fresh; runs until the returned queries are stopped.
@@ -203,3 +214,18 @@ def start_dashboard(spark: SparkSession, root: str, out: str, source: str | None
 def current_dashboard(spark: SparkSession, out: str) -> DataFrame | None:
     """The newest whole dashboard under ``out``, or None before the first one."""
     return read_latest(spark, out, "dashboard")
+
+
+def current_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals that the newest whole dashboard was made from (see ``running_totals``)."""
+    return read_latest(spark, out, "totals", at_most=latest_version(out, "dashboard"))
+
+
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait until all that has arrived is in the dashboard, then stop its queries."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()

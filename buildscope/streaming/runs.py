@@ -1,15 +1,10 @@
-"""Streaming jobs over the run event feed.
-
-* ``run_state_stream`` keeps the current runs table: each batch appends the
-  per-run state (last event and last end by seq) of its events to a state
-  log; the runs table is the snapshot joined to the reduced state (merge on
-  read), so a batch writes in proportion to itself, not to the table.
-* ``run_event_windows`` counts state changes per hour and kind; late rows
-  are counted because every batch adds to the stored per-(hour, kind, run)
-  counts instead of closing windows by watermark.
-* ``live_metrics`` maintains the dashboard tables incrementally: each batch
-  retracts the old contribution of the runs it touched and adds the new
-  one to a log of additive (day, pipeline) partials.
+"""Streaming jobs over the run event feed, on Spark's own streaming state.
+
+* ``run_state_stream`` keeps the current runs table: Spark holds each run's last event
+  and last end by seq, and every batch writes the new rows of the runs it changed.
+* ``run_event_windows`` counts state changes per hour and kind.  No watermark closes an
+  hour, so late rows count.
+* ``live_metrics`` keeps the reports' tables from the totals of the live dashboard.
 """
 
 from __future__ import annotations
@@ -17,197 +12,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from buildscope.functions import columns as C
-from buildscope.operators import metrics as M
 from buildscope.operators import outcomes as O
-from buildscope.plans.store import read_latest, write_version
 from buildscope.session import new_work_dir
 from buildscope.sources.tables import read_stream, read_table
-from buildscope.streaming.common import (StateLog, fresh_rows, read_batches, run_available,
-                                         write_batch)
-
-
-
-def _events_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    return read_stream(spark, source, "run_events", max_files=max_files)
+from buildscope.streaming import dashboard
+from buildscope.streaming.common import latest_rows, read_batches, run_available, write_batch
 
 
 def run_state_stream(spark: SparkSession, root: str, out: str | None = None,
-                     source: str | None = None, max_files: int | None = 1,
-                     compact_every: int = 20) -> DataFrame:
+                     source: str | None = None, max_files: int | None = 1) -> DataFrame:
     """Keep the runs table current from the run event feed read as a stream.
 
-    ``root`` holds the starting runs snapshot; ``source`` (default ``root``)
-    holds the feed.  Each batch appends the per-run state of its new events
-    to a state log; the current runs table is the snapshot joined to the
-    reduced state (merge on read).  Calling again with the same ``out``
-    resumes from the checkpoint.  Returns the current runs table.
+    ``root`` holds the starting runs snapshot; ``source`` (default ``root``) holds the
+    feed.  Each batch writes the new version of the runs it changed; the current
+    table is the snapshot with the latest version of each.  Calling again with the
+    same ``out`` resumes from the checkpoint.  Returns the current runs table.
     """
     out = out or new_work_dir(spark, "run_state_stream")
     runs = read_table(spark, root, "runs")
-    log = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every,
-                   block_col="run_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = fresh_rows(batch, f"{out}/seen", batch_id)
-        log.add(O.run_event_state(rows), batch_id)
-        rows.unpersist()
 
-    run_available(_events_stream(spark, source or root, max_files), handle, f"{out}/_checkpoint")
-    state = log.read()
-    if state is None:
+    def handle(states: DataFrame, batch_id: int) -> None:
+        states = spark.read.parquet(write_batch(states, f"{out}/states", batch_id))
+        low, high = states.agg(F.min("run_id"), F.max("run_id")).first()
+        # events are mostly about recent runs, so the bounds skip most of the table
+        near = runs.where(F.col("id").between(low, high)) if low is not None else runs.limit(0)
+        changed = near.join(states.select(F.col("run_id").alias("id")), "id", "left_semi")
+        write_batch(O.apply_run_state(changed, states), f"{out}/runs", batch_id)
+
+    events = read_stream(spark, source or root, "run_events", max_files=max_files)
+    run_available(O.run_event_state(events), handle, f"{out}/_checkpoint", "update")
+    written = read_batches(spark, f"{out}/runs", keep_batch=True)
+    if written is None:
         return runs
-    return O.apply_run_state(runs, state)
+    changed = latest_rows(written, "id").select(*runs.columns)
+    return runs.join(changed.select("id"), "id", "left_anti").select(*runs.columns).unionByName(changed)
 
 
 def run_event_windows(spark: SparkSession, root: str, out: str | None = None,
                       max_files: int | None = 1) -> DataFrame:
     """Hourly counts of run state changes by kind, late rows included."""
     out = out or new_work_dir(spark, "run_event_windows")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = fresh_rows(batch, f"{out}/seen", batch_id)
-        part = (rows.groupBy(C.hour_of(F.col("ts")).alias("window_start"),
-                             "kind", "run_id")
-                .agg(F.count(F.lit(1)).alias("events")))
-        write_batch(part, f"{out}/counts", batch_id)
-        rows.unpersist()
-
-    run_available(_events_stream(spark, root, max_files), handle, f"{out}/_checkpoint")
+    # the few events of one kind that a run has in an hour
+    counts = (read_stream(spark, root, "run_events", max_files=max_files)
+              .groupBy(C.hour_of(F.col("ts")).alias("window_start"), "kind", "run_id")
+              .agg(F.size(F.collect_set("seq")).alias("events")))
+    run_available(counts, lambda batch, batch_id: write_batch(batch, f"{out}/counts", batch_id),
+                  f"{out}/_checkpoint", "update")
     counts = read_batches(spark, f"{out}/counts")
     if counts is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, kind string, events long, "
                                          "runs long")
-    return (counts.groupBy("window_start", "kind", "run_id").agg(F.sum("events").alias("events"))
+    # counts only grow, so the largest is the latest
+    return (counts.groupBy("window_start", "kind", "run_id").agg(F.max("events").alias("events"))
             .groupBy("window_start", "kind")
             .agg(F.sum("events").cast("long").alias("events"),
                  F.count("run_id").alias("runs")))
 
 
-def _contrib(runs: DataFrame, sign: int) -> DataFrame:
-    """Additive (day, pipeline) partials of a set of runs, times ``sign``."""
-    dur = C.duration_micros("triggered_at", "completed_at")
-    s = F.col("status")
-    return (runs.groupBy(F.to_date("triggered_at").alias("day"), "pipeline_id")
-            .agg((F.count(F.lit(1)) * sign).alias("total"),
-                 (F.count(F.when(s == "success", 1)) * sign).alias("success"),
-                 (F.count(F.when(s == "failed", 1)) * sign).alias("failed"),
-                 (F.count(F.when(s.isin("pending", "running"), 1)) * sign).alias("pending"),
-                 (F.count(dur) * sign).alias("dur_n"),
-                 (F.coalesce(F.sum(dur.cast("decimal(38,0)")), F.lit(0)) * sign)
-                 .cast("decimal(38,0)").alias("dur_sum")))
-
-
-PARTIAL_COLS = ["total", "success", "failed", "pending", "dur_n", "dur_sum"]
-
-
-def _fold_partials(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("day", "pipeline_id")
-            .agg(*[F.sum(c).alias(c) for c in PARTIAL_COLS])
-            .withColumn("dur_sum", F.col("dur_sum").cast("decimal(38,0)")))
-
-
-def summary_from_partials(p: DataFrame) -> DataFrame:
-    a = p.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in PARTIAL_COLS])
-    return a.select(
-        F.col("total").cast("long").alias("total_runs"),
-        F.col("success").cast("long").alias("success_count"),
-        F.col("failed").cast("long").alias("failed_count"),
-        F.col("pending").cast("long").alias("pending_count"),
-        C.success_rate("success", "failed").alias("success_rate"),
-        F.when(F.col("dur_n") > 0, C.mean_seconds_rounded("dur_sum", "dur_n"))
-        .otherwise(F.lit(0).cast("long")).alias("avg_duration_seconds"))
-
-
-def daily_from_partials(p: DataFrame, as_of: str, days: int = 30) -> DataFrame:
-    per_day = (p.filter(F.col("day").isNotNull()).groupBy("day")
-               .agg(F.sum("total").alias("total"), F.sum("success").alias("success"),
-                    F.sum("failed").alias("failed")))
-    end = F.to_date(F.lit(as_of))
-    cal = p.sparkSession.range(1).select(
-        F.explode(F.sequence(F.date_sub(end, days - 1), end)).alias("day"))
-    return (cal.join(per_day, "day", "left")
-            .select(F.date_format("day", "yyyy-MM-dd").alias("date"),
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                      for c in ["total", "success", "failed"]])
-            .orderBy("date"))
-
-
-def top_from_partials(p: DataFrame, pipelines: DataFrame, k: int = 5) -> DataFrame:
-    per = (p.filter(F.col("pipeline_id").isNotNull()).groupBy("pipeline_id")
-           .agg(F.sum("total").alias("total"), F.sum("success").alias("success"),
-                F.sum("failed").alias("failed")))
-    return (pipelines.select(F.col("id").alias("pipeline_id"), "repo_name", "branch")
-            .join(per, "pipeline_id", "left")
-            .select("pipeline_id", "repo_name", "branch",
-                    F.coalesce("total", F.lit(0)).cast("long").alias("total_runs"),
-                    C.success_rate(F.coalesce("success", F.lit(0)),
-                                   F.coalesce("failed", F.lit(0))).alias("success_rate"))
-            .orderBy(F.col("total_runs").desc(), "pipeline_id").limit(k))
-
-
 def live_metrics(spark: SparkSession, root: str, out: str | None = None,
-                 source: str | None = None, as_of: str = "2024-03-31",
-                 max_files: int | None = 1, compact_every: int = 20) -> DataFrame:
+                 source: str | None = None, as_of: str = "2024-03-31") -> DataFrame:
     """Maintain summary, daily counts, top pipelines and overview as events stream.
 
-    The starting partials come from the runs snapshot.  Each batch appends
-    its new events' run state to a state log, then, for the runs it touched
-    only, appends to a partials log their previous contribution with a minus
-    sign and their new one with a plus sign, so a run that moves failed ->
-    running -> success counts once, with its final status.  Both logs are
-    reduced on read and compacted every ``compact_every`` batches.  The
-    overview's latest run per pipeline is fixed by the snapshot (events do
-    not create runs); only its status follows the state.  Returns the final
-    summary row; the four tables are written under ``out``.
+    Follows the feed until it is drained, as the live dashboard does all the time.  A run
+    that moves from failed to running to success counts once, with its final status.
+    Returns the final summary row; the four tables are written under ``out``.
     """
     out = out or new_work_dir(spark, "live_metrics")
-    runs = read_table(spark, root, "runs")
-    pipelines = read_table(spark, root, "pipelines")
-    states = StateLog(spark, f"{out}/state", O.reduce_run_state, compact_every,
-                      block_col="run_id")
-    partials = StateLog(spark, f"{out}/partials", _fold_partials, compact_every)
-    partials.start(_fold_partials(_contrib(runs, 1)))
-    if read_latest(spark, out, "latest") is None:
-        latest = (runs.filter(F.col("pipeline_id").isNotNull()).groupBy("pipeline_id")
-                  .agg(F.count(F.lit(1)).alias("total_runs"),
-                       F.max_by("id", M.latest_run_key()).alias("last_run_id")))
-        write_version(latest, out, "latest", 0)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = fresh_rows(batch, f"{out}/seen", batch_id)
-        delta = O.run_event_state(rows).cache()
-        touched = delta.select(F.col("run_id").alias("id"))
-        before_runs = runs.join(touched, "id", "left_semi")
-        prev = states.read(at_most=batch_id - 1, blocks=states.blocks_of(delta))
-        if prev is not None:
-            prev = prev.join(delta.select("run_id"), "run_id", "left_semi")
-        before = before_runs if prev is None else O.apply_run_state(before_runs, prev)
-        now = delta if prev is None else O.merge_run_state(prev, delta)
-        after = O.apply_run_state(before_runs, now)
-        change = _fold_partials(_contrib(before, -1).unionByName(_contrib(after, 1)))
-        partials.add(change, batch_id)
-        states.add(delta, batch_id)
-        delta.unpersist()
-        rows.unpersist()
-
-    run_available(_events_stream(spark, source or root, max_files), handle, f"{out}/_checkpoint")
-    parts = partials.read()
-    state = states.read()
-    current = runs if state is None else O.apply_run_state(runs, state)
-    latest = read_latest(spark, out, "latest")
-    overview = (pipelines.join(latest.withColumnRenamed("pipeline_id", "id"), "id", "left")
-                .join(current.select(F.col("id").alias("last_run_id"),
-                                     F.col("status").alias("last_status"),
-                                     F.col("triggered_at").alias("last_run_at")),
-                      "last_run_id", "left")
-                .select("id", "user_id", "repo_url", "repo_name", "branch", "created_at",
-                        F.coalesce("total_runs", F.lit(0)).cast("long").alias("total_runs"),
-                        "last_status", "last_run_at"))
-    summary = summary_from_partials(parts)
-    summary.write.mode("overwrite").parquet(f"{out}/tables/summary")
-    daily_from_partials(parts, as_of).write.mode("overwrite").parquet(f"{out}/tables/daily")
-    top_from_partials(parts, pipelines).write.mode("overwrite").parquet(f"{out}/tables/top")
-    overview.write.mode("overwrite").parquet(f"{out}/tables/overview")
+    dashboard.drain(dashboard.start_dashboard(spark, root, out, source=source, as_of=as_of, every="0 seconds"))
+    now = dashboard.current_dashboard(spark, out)
+    tables = {
+        "summary": now.select("summary.*"), "daily": now.select(F.inline("runs_per_day")),
+        "top": now.select(F.inline("top_projects")),
+        "overview": dashboard.overview_of(dashboard.current_totals(spark, out), read_table(spark, root, "pipelines"))}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/tables/{name}")
     return spark.read.parquet(f"{out}/tables/summary")
 
 
@@ -215,5 +93,3 @@ def live_metrics_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The four maintained tables written by ``live_metrics`` under ``out``."""
     return {n: spark.read.parquet(f"{out}/tables/{n}")
             for n in ["summary", "daily", "top", "overview"]}
-
-

@@ -5,6 +5,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings, strategies as st
 
+from buildscope import schemas
 from buildscope.operators import metrics as M
 from buildscope.operators import outcomes as O
 from buildscope.operators.rows import append_rows
@@ -23,13 +24,13 @@ def test_fold_in_batches_equals_once(spark, events, cuts):
     base = dt.datetime(2024, 3, 25)
     rows = [(i + 1, r, KINDS[k][0], KINDS[k][1], base + dt.timedelta(seconds=s))
             for i, (r, k, s) in enumerate(events)]
-    df = spark.createDataFrame(rows, EVENTS)
-    whole = O.run_event_state(df)
-    state = None
+    runs = spark.createDataFrame([(i, 1, "c", None, base, None, "ann") for i in range(1, 6)], schemas.RUNS)
+    whole, _ = O.fold_run_events(runs, spark.createDataFrame(rows + rows[:3], EVENTS))
     size = max(1, len(rows) // cuts)
+    state = runs
     for i in range(0, len(rows), size):
-        part = O.run_event_state(spark.createDataFrame(rows[i:i + size], EVENTS))
-        state = part if state is None else O.merge_run_state(state, part)
+        state, _ = O.fold_run_events(state, spark.createDataFrame(rows[i:i + size], EVENTS))
+        state = spark.createDataFrame(state.collect(), schemas.RUNS)
     assert sorted(whole.collect()) == sorted(state.collect())
 
 

@@ -25,6 +25,23 @@ def test_refuses_missing_or_retyped_columns(spark, sf001, tmp_path):
     assert read_table(spark, str(tmp_path / "c"), "pipelines").columns == p.columns
 
 
+def test_one_unfit_file_among_many_is_refused(spark, sf001, tmp_path):
+    p = spark.read.parquet(f"{sf001}/pipelines.parquet")
+    folder = str(tmp_path / "pipelines.parquet")
+    p.repartition(3).write.parquet(folder)
+    assert read_table(spark, str(tmp_path), "pipelines").count() == p.count()
+    p.limit(3).drop("branch").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="branch"):
+        read_table(spark, str(tmp_path), "pipelines")
+
+
+def test_partitioned_tables_are_checked_with_their_folders(spark, sf001, tmp_path):
+    p = spark.read.parquet(f"{sf001}/pipelines.parquet").withColumn("branch", F.lit("a b=c%d"))
+    p.write.partitionBy("branch").parquet(str(tmp_path / "pipelines.parquet"))
+    p.write.mode("append").partitionBy("branch").parquet(str(tmp_path / "pipelines.parquet"))
+    assert read_table(spark, str(tmp_path), "pipelines").where("branch = 'a b=c%d'").count() == 2 * p.count()
+
+
 def test_evolve_old_layout(spark, sf001, tmp_path):
     p = spark.read.parquet(f"{sf001}/pipelines.parquet")
     p.filter("id < 100").drop("user_id").write.parquet(str(tmp_path / "old"))

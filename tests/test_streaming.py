@@ -1,10 +1,12 @@
 """Streams equal their batch jobs over a feed that arrives in several files,
 with a stop and restart in between."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
+from buildscope import schemas
 from buildscope.plans import ingest as PI
 from buildscope.plans import logs as PL
 from buildscope.plans import outcomes as PO
@@ -120,7 +122,7 @@ def test_run_event_windows_counts_late_rows(spark, sf001, tmp_path):
 def test_live_metrics_equal_batch_reports(spark, sf001, tmp_path):
     from buildscope.operators import metrics as M
     _twice(tmp_path, sf001, ["run_events"],
-           lambda s, o: runs.live_metrics(spark, sf001, out=o, source=s, compact_every=1))
+           lambda s, o: runs.live_metrics(spark, sf001, out=o, source=s))
     tables = runs.live_metrics_tables(spark, str(tmp_path / "out"))
     current = PO.fold_run_events(spark, sf001)
     pipes = spark.read.parquet(f"{sf001}/pipelines.parquet")
@@ -138,3 +140,34 @@ def test_tail_runs_keeps_output_lines(spark, sf001, tmp_path):
     got = sorted((r.run_id, r.line) for r in
                  channel.tail_runs(spark, sf001, [1, 2], out=str(tmp_path / "t")).collect())
     assert got == want
+
+
+def test_rows_that_come_again_in_a_later_batch_count_once(spark, tmp_path):
+    t = dt.datetime(2024, 3, 25, 10, 0)
+    rows = [(i, 1, None, "stdout", f"line {i}\nmore\n", t) for i in range(1, 7)]  # made-up output
+    events = [(1, 5, "created", "pending", t), (2, 5, "started", "running", t), (3, 5, "finished", "failed", t)]
+    none = spark.createDataFrame([], schemas.LOGS)
+    none.write.parquet(str(tmp_path / "root" / "logs"))
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for part, event_part in ((rows[:4], events[:2]), (rows[2:], events[1:]), (rows, events)):
+        spark.createDataFrame(part, schemas.OUTPUT_CHUNKS).coalesce(1).write.mode("append").parquet(f"{src}/output_chunks")
+        spark.createDataFrame(event_part, schemas.RUN_EVENTS).write.mode("append").parquet(f"{src}/run_events")
+        lines = feeds.log_ingest_stream(spark, str(tmp_path / "root"), out=f"{out}/logs", source=src)
+        windows = runs.run_event_windows(spark, src, out=f"{out}/windows")
+    got = [(r.seq, r.pos) for r in lines.orderBy("id").collect()]
+    assert got == [(i, pos) for i in range(1, 7) for pos in (0, 1)]
+    assert {(r.kind, r.events, r.runs) for r in windows.collect()} == {(e[2], 1, 1) for e in events}
+
+
+def test_a_late_start_renumbers_alerts(spark, tmp_path):
+    t = [dt.datetime(2024, 3, 25, 10, m) for m in range(10)]
+    root, src, out = (str(tmp_path / n) for n in ("root", "src", "out"))
+    spark.createDataFrame([(5, 1, "c" * 40, "failed", t[0], t[8], "ann")], schemas.RUNS).write.parquet(f"{root}/runs")
+    spark.createDataFrame([(1, None, "u", "o/r", "main", t[0])], schemas.PIPELINES).write.parquet(f"{root}/pipelines")
+    spark.createDataFrame([], schemas.STEP_EVENTS).write.parquet(f"{src}/step_events")
+    # the first attempt's events arrive after the second's
+    for part in ([(1, 5, "started", "running", t[5]), (2, 5, "crashed", "failed", t[6])],
+                 [(3, 5, "started", "running", t[1]), (4, 5, "crashed", "failed", t[2])]):
+        spark.createDataFrame(part, schemas.RUN_EVENTS).write.mode("append").parquet(f"{src}/run_events")
+        sent = feeds.failure_alert_stream(spark, root, out=out, source=src)
+    assert {(r.attempt, r.duration_seconds) for r in sent.collect()} == {(1, 60), (2, 60)}
