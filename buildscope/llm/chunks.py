@@ -1,10 +1,14 @@
 """Removing repeated passages by content-defined chunks.
 
-Every window of MIN_RUN bytes elects the run of bytes in it with the smallest hash, and a
-chunk ends with each elected run.  Equal windows elect equal runs, so a passage of that
-length that occurs again has a chunk end in common with its first place, whatever
-surrounds it.  From there the match is extended byte by byte on both sides, and the
-later place is cut out if the whole match is long enough.
+A gear hash rolls over the bytes of each text, and every stretch of hashes elects its
+smallest one; a chunk ends there.  The cuts depend on the bytes around them only, so a
+passage is cut alike wherever it stands, and an insertion shifts no cut but those next
+to it.  Chunks are compared by the digest of their bytes, together with those that
+their first cut was made by.
+
+Of equal chunks the earliest one stays.  Neighbouring chunks that repeat neighbouring
+ones form one match, which is extended byte by byte on both sides, and cut out if it is
+long enough.
 """
 
 from __future__ import annotations
@@ -20,62 +24,73 @@ from buildscope.llm.text import byte_values, mix64, powers, text_blocks
 
 #: Shorter repeats stay, so that stock phrases do no harm, unless they are whole texts.
 MIN_RUN = 128
-#: Keys of texts; up to so many go to every task.
+#: Bytes that the rolling hash covers.
+GEAR = 32
+#: Keys of texts or chunks; up to so many go to every task.
 BROADCAST_KEYS = 1_000_000
 
 
-def anchor_size(min_run: int) -> int:
-    """Bytes in an elected run."""
-    return max(3 * min_run // 8, 1)
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """Rolling hash of each GEAR bytes: double the hash before, and add a random number for the new byte.
 
+    The doubling pushes older bytes out at the top.  Here 1, 2, 4 ... bytes are joined in turn.
+    """
+    hashes = (byte_values(29) >> np.uint64(32)).astype(np.uint32)[data]
+    reach = 1
+    while reach < GEAR:
+        hashes[reach:] = hashes[reach:] + (hashes[:-reach] << np.uint32(reach))
+        reach *= 2
+    return hashes[GEAR - 1:]
+
+
+def chunk_ends(data: np.ndarray, offsets: np.ndarray, min_run: int = MIN_RUN) -> np.ndarray:
+    """Ends of the chunks of all texts in ascending order, without the texts' own ends.
 
-def _elected(data: np.ndarray, offsets: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the runs that the windows of all texts elect, in ascending order."""
-    size, windows = anchor_size(min_run), len(data) - min_run + 1
+    Any ``min_run`` bytes of a text have two cuts or more that depend on no other byte.
+    """
+    stretch = (min_run - GEAR + 1) // 2
+    windows = len(data) - GEAR - stretch + 2
     if windows <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(byte_values(29)[data] * up[:-1], out=sums[1:], dtype=np.uint64)
-    hashes = mix64((sums[size:] - sums[:-size]) * down[:len(data) - size + 1])
+        return np.zeros(0, np.int64)
+    hashes = gear_hashes(data)
     # the place in the low bits makes the first of equal hashes win
-    low = np.uint64(34)
-    best = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64)
-    span, reach = min_run - size + 1, 1
-    while 2 * reach <= span:
+    best = (hashes.astype(np.uint64) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    reach = 1
+    while 2 * reach <= stretch:
         best = np.minimum(best[:-reach], best[reach:])
         reach *= 2
-    if reach < span:
-        best = np.minimum(best[:len(best) - (span - reach)], best[span - reach:])
+    if reach < stretch:
+        best = np.minimum(best[:len(best) - (stretch - reach)], best[stretch - reach:])
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    chosen = best[owner[:windows] == owner[min_run - 1:]] & np.uint64((1 << 34) - 1)
-    places = np.unique(chosen).astype(np.int64)
-    found = hashes[places]
-    # a pattern that repeats at once, such as a ruled line, elects a run in each period;
-    # but for those that a window over its end can elect, one for each run's length is enough
-    near = np.append(False, (found[1:] == found[:-1]) & (np.diff(places) < size))[:len(places)]
-    last = np.append(np.flatnonzero(~near)[1:], len(places)) - 1
-    to_end = places[last][np.cumsum(~near) - 1] - places
-    spare = near & (to_end > min_run - size) & (places // size == np.roll(places, 1) // size)
-    return places[~spare], found[~spare]
+    whole = owner[:windows] == owner[GEAR + stretch - 2:]
+    return np.unique(best[whole] & np.uint64((1 << 32) - 1)).astype(np.int64) + GEAR
 
 
-def chunk_ends(data: np.ndarray, offsets: np.ndarray, min_run: int = MIN_RUN) -> np.ndarray:
-    """Ends of the chunks of all texts in ascending order, without the texts' own ends."""
-    return _elected(data, offsets, min_run)[0] + anchor_size(min_run)
+def _chunks(data: np.ndarray, offsets: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, start, size and digest of each chunk between two cuts, with the bytes before its first cut."""
+    ends = chunk_ends(data, offsets, min_run)
+    owner = np.searchsorted(offsets, ends - 1, side="right") - 1
+    inner = np.flatnonzero(owner[1:] == owner[:-1])
+    starts, stops, owner = ends[inner] - GEAR, ends[inner + 1], owner[inner]
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(byte_values(31)[data] * up[:-1], out=sums[1:], dtype=np.uint64)
+    digests = mix64((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
+    # a pattern that repeats at once, such as a ruled line, has a chunk in each period; some are enough
+    again = np.append(False, (digests[1:] == digests[:-1]) & (np.diff(starts // GEAR) == 0))[:len(starts)]
+    return owner[~again], (starts - offsets[owner])[~again], (stops - starts)[~again], digests[~again]
 
 
 def _chunker(min_run: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_blocks(batch.column("text")):
-                places, hashes = _elected(data, offsets, min_run)
-                owner = np.searchsorted(offsets, places, side="right") - 1
+                owner, starts, sizes, digests = _chunks(data, offsets, min_run)
                 rows = pa.array(owner + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
-                     pa.array((places - offsets[owner]).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    names=["doc_id", "text_hash", "at", "digest"])
+                     pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(digests.view(np.int64))],
+                    names=["doc_id", "text_hash", "at", "size", "digest"])
     return chunk
 
 
@@ -96,17 +111,17 @@ def _same_end(a: bytes, b: bytes) -> int:
 def repeated_spans(data: bytes, found: list[dict], min_run: int = MIN_RUN) -> tuple[list[dict], list[int]]:
     """Byte spans of a text that repeat an earlier passage, and the documents with those.
 
-    Each of ``found`` has a place ``at`` in the text, and the bytes ``before`` and
-    ``after`` an equal elected run's start in document ``first_doc_id``.  Spans never
-    begin or end inside a character.
+    Each of ``found`` is a stretch from ``start`` to ``end`` that document first_doc_id
+    also has, with the bytes ``before`` and ``after`` it there.  Spans never begin or
+    end inside a character.
     """
     matches, firsts = [], set()
     for x in found:
-        at, before, after = x["at"], x["before"], x["after"]
-        left = _same_end(data[max(at - len(before), 0):at], before)
-        right = _same_start(data[at:at + len(after)], after)
-        if left + right >= min_run:
-            matches.append((at - left, at + right))
+        start, end = x["start"], x["end"]
+        start -= _same_end(data[max(start - len(x["before"]), 0):start], x["before"])
+        end += _same_start(data[end:end + len(x["after"])], x["after"])
+        if end - start >= min_run:
+            matches.append((start, end))
             firsts.add(x["first_doc_id"])
     spans: list[dict] = []
     for start, end in sorted(matches):
@@ -144,16 +159,33 @@ def _cutter(min_run: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     return cut
 
 
-def _surroundings(min_run: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """Bytes around elected runs, as far as a match can reach without another such run."""
-    size = anchor_size(min_run)
+def _united(found: pa.Array) -> pa.Array:
+    """Unite the repeated chunks of each text that follow each other there and in their first place."""
+    out = []
+    for chunks in found.to_pylist():
+        runs: list[dict] = []
+        for c in sorted(chunks, key=lambda c: c["at"]):
+            first, at, end = c["first"], c["at"], c["at"] + c["size"]
+            last = runs[-1] if runs else None
+            if last and at <= last["end"] and last["first"] == {**first, "at": first["at"] - at + last["start"]}:
+                last["end"] = max(last["end"], end)
+            else:
+                runs.append({"start": at, "end": end, "first": first})
+        out.append([{"start": r["start"], "end": r["end"],
+                     "place": {**r["first"], "size": r["end"] - r["start"]}} for r in runs])
+    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("place", pa.struct([
+        ("no_id", pa.bool_()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("at", pa.int32()),
+        ("size", pa.int32())]))])))
+
 
+def _surroundings(reach: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Up to ``reach`` bytes on both sides of places in a text."""
     def surround(texts: pa.Array, places: pa.Array) -> pa.Array:
         out = []
-        for text, starts in zip(texts.to_pylist(), places.to_pylist()):
+        for text, wanted in zip(texts.to_pylist(), places.to_pylist()):
             data = text.encode()
-            out.append([{"before": data[max(at - min_run + size, 0):at], "after": data[at:at + min_run]}
-                        for at in starts])
+            out.append([{"before": data[max(p["at"] - reach, 0):p["at"]],
+                         "after": data[p["at"] + p["size"]:p["at"] + p["size"] + reach]} for p in wanted])
         return pa.array(out, pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())])))
     return surround
 
@@ -162,7 +194,7 @@ def _repeats(docs: DataFrame, min_run: int) -> DataFrame:
     """What may repeat an earlier passage, for each doc_id and text_hash.
 
     Full copies have copied = true and the first holder in copy_of; other texts have the
-    places to look at in found.
+    matches to look at in found.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text <> ''")
     holder = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")
@@ -172,28 +204,38 @@ def _repeats(docs: DataFrame, min_run: int) -> DataFrame:
                     .where("owner <> last").select("text_key", "owner"), "first-copies")
     copies = stored(keys.join(owners, "text_key").where(holder != F.col("owner"))
                     .select("doc_id", "text_hash", F.col("owner.doc_id").alias("copy_of")).distinct(), "copies")
-
-    chunks = stored(rows.mapInArrow(_chunker(min_run), "doc_id long, text_hash long, at int, digest long"), "chunks")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
-    firsts = stored(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where("first <> last").groupBy("first.doc_id", "first.text_hash")
-                    .agg(F.collect_list(F.struct("first.at", "digest")).alias("places")), "first-places")
-    holders = small_or_shuffled(stored(firsts.select("text_hash").distinct(), "holders"), BROADCAST_KEYS)
     same_row = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
+
+    # most chunks occur once, and no more than their digest is shuffled
+    chunks = stored(rows.mapInArrow(_chunker(min_run), "doc_id long, text_hash long, at int, size int, digest long"), "chunks")
+    shared = stored(chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"), "shared")
+    chunks = stored(chunks.join(small_or_shuffled(shared, BROADCAST_KEYS), "digest"), "shared-chunks")
+    # a missing id counts as 0 beside no_id, so that places can be compared
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast("long")).alias("doc_id"),
+                     "text_hash", "at")
+    firsts = stored(chunks.groupBy("digest").agg(F.min(place).alias("first")), "first-places")
+    again = chunks.join(firsts, "digest").where(place != F.col("first"))
+    known = small_or_shuffled(copies)
+    united = F.arrow_udf(_united, "array<struct<start:int,end:int,place:struct<no_id:boolean,doc_id:long,"
+                                  "text_hash:long,at:int,size:int>>>")
+    matches = stored(again.join(known, same_row(again, known), "left_anti").groupBy("doc_id", "text_hash")
+                     .agg(F.collect_set(F.struct("at", "size", "first")).alias("chunks"))
+                     .select("doc_id", "text_hash", F.explode(united("chunks")).alias("m")).select("doc_id", "text_hash", "m.*"),
+                     "matches")
+
+    wanted = stored(matches.select("place").distinct().groupBy(
+        F.when(~F.col("place.no_id"), F.col("place.doc_id")).alias("doc_id"), F.col("place.text_hash").alias("text_hash"))
+        .agg(F.collect_list("place").alias("places")), "wanted-places")
+    holders = small_or_shuffled(stored(wanted.select("text_hash").distinct(), "holders"), BROADCAST_KEYS)
     bodies = rows.join(holders, "text_hash", "left_semi")
     around = F.arrow_udf(_surroundings(min_run), "array<struct<before:binary,after:binary>>")
-    sources = stored(
-        bodies.join(firsts, same_row(bodies, firsts)).select(
-            firsts["doc_id"], firsts["text_hash"], "places", around("text", F.col("places.at")).alias("around"))
-        .select("doc_id", "text_hash", F.explode(F.arrays_zip("places", "around")).alias("x"))
-        .select("x.places.digest", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash",
-                                            "x.places.at").alias("first"), "x.around.before", "x.around.after")
-        .dropDuplicates(["digest"]), "first-passages")
-    again = chunks.join(sources, "digest").where(place != F.col("first"))
-    known = small_or_shuffled(copies)
-    found = (again.join(known, same_row(again, known), "left_anti").groupBy("doc_id", "text_hash")
-             .agg(F.collect_set(F.struct("at", "before", "after", F.col("first.doc_id").alias("first_doc_id")))
-                  .alias("found")))
+    passages = stored(
+        bodies.join(wanted, same_row(bodies, wanted)).select("places", around("text", "places").alias("around"))
+        .select(F.explode(F.arrays_zip("places", "around")).alias("x"))
+        .select(F.col("x.places").alias("place"), "x.around.before", "x.around.after").dropDuplicates(["place"]), "first-passages")
+    found = (matches.join(passages, "place").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(
+        "start", "end", "before", "after", F.when(~F.col("place.no_id"), F.col("place.doc_id")).alias("first_doc_id")))
+        .alias("found")))
     return (found.withColumns({"copied": F.lit(False), "copy_of": F.lit(None).cast("long")})
             .unionByName(copies.withColumn("copied", F.lit(True)), allowMissingColumns=True))
 
