@@ -209,7 +209,8 @@ def _repeats(docs: DataFrame, min_run: int) -> DataFrame:
     # most chunks occur once, and no more than their digest is shuffled
     chunks = stored(rows.mapInArrow(_chunker(min_run), "doc_id long, text_hash long, at int, size int, digest long"), "chunks")
     shared = stored(chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"), "shared")
-    chunks = stored(chunks.join(small_or_shuffled(shared, BROADCAST_KEYS), "digest"), "shared-chunks")
+    # shared digests grow with the corpus, so they are never sent to every task
+    chunks = stored(chunks.join(shared.hint("merge"), "digest"), "shared-chunks")
     # a missing id counts as 0 beside no_id, so that places can be compared
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast("long")).alias("doc_id"),
                      "text_hash", "at")
