@@ -71,6 +71,11 @@ CONNECTION_REQUESTS = _struct(
 
 LISTING_PAGES = _struct(("fetch_id", _L), ("user_id", _L), ("fetched_at", _TS), ("page", _I), ("body", _S))
 
+STEP_ATTEMPTS = _struct(
+    ("id", _L), ("run_id", _L), ("attempt", _I), ("stage_no", _I), ("member_no", _I),
+    ("is_parallel", _B), ("name", _S), ("status", _S), ("exit_code", _I),
+    ("started_at", _TS), ("completed_at", _TS))
+
 # The seven stored tables of the service.
 STORED_TABLES: dict[str, T.StructType] = {
     "users": USERS,
@@ -91,6 +96,7 @@ FEEDS: dict[str, T.StructType] = {
     "deliveries": DELIVERIES,
     "connection_requests": CONNECTION_REQUESTS,
     "listing_pages": LISTING_PAGES,
+    "step_attempts": STEP_ATTEMPTS,
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, **FEEDS}

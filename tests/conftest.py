@@ -8,7 +8,7 @@ from buildscope.session import build_session
 
 TABLES = ["users", "github_integrations", "github_repositories", "pipelines", "runs",
           "steps", "logs", "run_events", "step_events", "output_chunks", "config_files",
-          "deliveries"]
+          "deliveries", "step_attempts"]
 
 
 def data_dir(scale: str) -> str:
