@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from buildscope.llm.corpus import read_corpus, stored, text_key
+from buildscope.session import new_work_dir
 
 OLD_SHARDS = 6
 NEW_SHARDS = 8
@@ -21,6 +22,8 @@ NEW_SHARDS = 8
 BLOCK_TEXTS = 10_000
 #: Texts with more than this part of a shard, all copies together, are placed one by one.
 LARGE_PART = 0.01
+#: Text bytes in a file of a shard, on average.
+FILE_BYTES = 256 << 20
 
 
 def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -113,7 +116,7 @@ def document_size(text: Column) -> Column:
 
 
 def plan_shards(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS) -> DataFrame:
-    """Old and new shard of every distinct text: text_key, old_shard, shard.
+    """Old and new shard of every distinct text: text_key, old_shard, shard, bytes (of all its copies).
 
     Equal texts always share a shard.  The new shards' sizes differ by about one
     text.  If the copies of a single text fill more than an even share, they have a
@@ -156,53 +159,68 @@ def plan_shards(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int =
         "at", F.col("ahead") + F.col("within"))
     flowed = placed.join(F.broadcast(stretches), (placed["old_shard"] == stretches["old_shard"])
                          & (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("end"))).select(
-        "text_key", placed["old_shard"], "shard")
+        "text_key", placed["old_shard"], "shard", "bytes")
     return flowed.unionByName(docs.sparkSession.createDataFrame(
-        [(r["text_key"], r["old_shard"], shard) for r, shard in zip(large, places)],
-        "text_key binary, old_shard int, shard int"))
+        [(r["text_key"], r["old_shard"], shard, r["bytes"]) for r, shard in zip(large, places)],
+        "text_key binary, old_shard int, shard int, bytes long"))
+
+
+def _laid_out(docs: DataFrame, plan: DataFrame, new_shards: int) -> DataFrame:
+    """``docs`` with old_shard and shard, each partition holding rows of one shard only.
+
+    ``plan`` is a stored result of ``plan_shards``.  Rows are spread over a shard's
+    partitions, and ordered in them, by a hash of their place in the input, so copies of
+    a text come apart.
+    """
+    largest = plan.groupBy("shard").agg(F.sum("bytes").alias("bytes")).agg(F.max("bytes")).first()[0]
+    files = 1 + (largest or 0) // FILE_BYTES
+    rest = [docs[c] for c in docs.columns if c.lower() not in ("old_shard", "shard")]
+    rows = docs.select(F.struct(*rest).alias("row"), text_key(docs["text"]).alias("text_key"),
+                       F.xxhash64(F.monotonically_increasing_id()).alias("number"))
+    file = F.col("shard") * files + F.pmod("number", F.lit(files))
+    return (rows.join(plan.drop("bytes"), "text_key").repartitionById(new_shards * files, file.cast("int"))
+            .sortWithinPartitions("shard", "number").select("row.*", "old_shard", "shard"))
 
 
 def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS) -> DataFrame:
     """``docs`` with the columns old_shard and shard, which replace any of those names.
 
-    Every row is kept, with null texts counted as empty ones.  An empty table
-    stays empty.
+    Every row is kept, with null texts counted as empty ones.  Written as it is, the
+    result has files that each hold rows of one shard, in random order.  An empty
+    table stays empty.
     """
-    plan = plan_shards(docs, old_shards, new_shards).select(
-        F.col("text_key").alias("_key"), F.col("old_shard").alias("_old"), F.col("shard").alias("_new"))
-    rest = [c for c in docs.columns if c.lower() not in ("old_shard", "shard")]
-    return (docs.join(plan, text_key(docs["text"]) == F.col("_key"))
-            .select(*[docs[c] for c in rest], F.col("_old").alias("old_shard"), F.col("_new").alias("shard")))
+    return _laid_out(docs, stored(plan_shards(docs, old_shards, new_shards), "shard-plan"), new_shards)
 
 
-def write_affected_shards(resharded: DataFrame, path: str) -> list[int]:
+def rewrite_shards(docs: DataFrame, path: str, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS,
+                   untouched: bool = False) -> list[int]:
     """Write the new files of those shards that gain or lose rows, under ``path``.
 
-    Each goes to a folder ``shard=<number>``.  Returns their numbers; all other
-    shards' files can stay as they are.
+    Each shard goes to a folder ``shard=<number>``.  Returns the numbers of the shards
+    that change; all other shards' files can stay as they are.  With ``untouched``
+    those are written too, for a table that doesn't lie in shards yet.
     """
-    moved = resharded.where("old_shard <> shard").select("old_shard", "shard").distinct().collect()
+    plan = stored(plan_shards(docs, old_shards, new_shards), "shard-plan")
+    moved = plan.where("old_shard <> shard").select("old_shard", "shard").distinct().collect()
     affected = sorted({number for row in moved for number in row})  # at most one entry for each shard
-    resharded.where(F.col("shard").isin(affected)).drop("old_shard").write.partitionBy("shard").parquet(path)
-    return affected
+    rows = _laid_out(docs, plan, new_shards).drop("old_shard")
+    (rows if untouched else rows.where(F.col("shard").isin(affected))).write.partitionBy("shard").parquet(path)
+    return [number for number in affected if number < new_shards]
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """New shard of every document, sized evenly in bytes, and its place in it from 0."""
-    docs = read_corpus(spark, root, "documents").select("doc_id", "text")
-    plan = plan_shards(docs)
-    rows = docs.select("doc_id", document_size(F.col("text")).alias("size"),
-                       F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-                       text_key(F.col("text")).alias("text_key"))
-    placed = stored(rows.join(plan, "text_key").drop("text_key")
-                    .withColumn("part", F.spark_partition_id())
-                    .withColumn("row", F.monotonically_increasing_id()), "placed")
-    group = ["shard", "part"]
-    ahead = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).select(*group, F.coalesce(F.sum("n").over(
-        Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
+    """New shard of every document, sized evenly in bytes, and its place in it from 0.
+
+    All of it is read back from the files written for the new shards.
+    """
+    path = new_work_dir(spark, "shards")
+    rewrite_shards(read_corpus(spark, root, "documents").select("doc_id", "text"), path, untouched=True)
+    rows = spark.read.schema("doc_id long, text string, shard int").parquet(path).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    ahead = rows.groupBy("shard", "file").agg(F.count(F.lit(1)).alias("n")).select("file", F.coalesce(F.sum("n").over(
+        Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("ahead"))
-    slot = F.row_number().over(Window.partitionBy(*group).orderBy("row")) - 1
-    return placed.withColumn("within", slot).join(ahead, group).select(
+    return rows.select("doc_id", document_size(F.col("text")).alias("size"), F.crc32(F.coalesce(
+        "text", F.lit("")).cast("binary")).alias("text_crc32"), "shard", "file", "row").join(ahead, "file").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("ahead") + F.col("within")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
-        "old_shard")
+        (F.col("ahead") + F.col("row")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

@@ -7,7 +7,7 @@ executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from buildscope.llm.contamination import drop_contaminated
 from buildscope.llm.corpus import read_corpus, stored
@@ -38,8 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Spread the corpus evenly over shards, with the copies of a text apart from each other."""
-    return reshard(docs).sortWithinPartitions("shard", F.rand(7))
+    """Spread the corpus evenly over shards; each file holds rows of one shard in random order."""
+    return reshard(docs)
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -212,12 +213,37 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, empty, tmp_path):
     out = sharding.reshard(spark.createDataFrame(unique, "doc_id long, text string"))
     sizes = [r[1] for r in out.groupBy("shard").agg(F.sum(F.length("text") + 1)).collect()]
     assert len(sizes) == 8 and max(sizes) - min(sizes) < 300
-    written = sharding.write_affected_shards(out, str(tmp_path / "new"))
-    assert spark.read.parquet(str(tmp_path / "new")).count() == out.where(F.col("shard").isin(written)).count()
+    table = spark.createDataFrame(unique, "doc_id long, text string")
+    changed = sharding.rewrite_shards(table, str(tmp_path / "new"))
+    assert changed == list(range(8))
+    written = {(r.doc_id, r.text, r.shard) for r in spark.read.parquet(str(tmp_path / "new")).collect()}
+    assert written == {(r.doc_id, r.text, r.shard) for r in out.collect()}
+    assert sharding.rewrite_shards(table.limit(1), str(tmp_path / "one"), 1, 1) == []
+    assert not list((tmp_path / "one").glob("shard=*"))  # nothing moves, so nothing is rewritten
     assert sharding.reshard(docs).count() == docs.count()
     assert sharding.reshard(empty).count() == 0
 
 
+def test_shard_files_hold_every_document_once(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    out = sharding.sharded_documents(spark, str(tmp_path)).collect()
+    bodies = {i: (t or "").encode() for i, t in enumerate(texts)} | {None: texts[4].encode()}
+    assert sorted((r.doc_id is None, r.doc_id or 0, r["size"], r.text_crc32) for r in out) == sorted(
+        (r.doc_id is None, r.doc_id or 0, len(bodies[r.doc_id]) + 1, zlib.crc32(bodies[r.doc_id])) for r in docs.collect())
+    for shard in range(8):
+        slots = sorted(r.slot for r in out if r.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
+def test_copies_of_a_text_are_spread_over_the_files_of_their_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "FILE_BYTES", 4000)
+    rows = [(f"text {i % 300} of some words",) for i in range(6000)]
+    out = sharding.reshard(spark.createDataFrame(rows, "text string")).withColumn("file", F.spark_partition_id())
+    assert out.groupBy("file").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    spread = out.groupBy("text").agg(F.countDistinct("file").alias("n")).agg(F.min("n")).first()[0]
+    assert spread >= 3
+
+
 @pytest.mark.parametrize("shares", [[1 / 3], [0.2], [0.3, 0.25], [0.08] * 5])
 def test_large_groups_of_copies_leave_the_other_shards_even(spark, shares):
     rng = random.Random(11)
