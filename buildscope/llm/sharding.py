@@ -204,7 +204,8 @@ def rewrite_shards(docs: DataFrame, path: str, old_shards: int = OLD_SHARDS, new
     moved = plan.where("old_shard <> shard").select("old_shard", "shard").distinct().collect()
     affected = sorted({number for row in moved for number in row})  # at most one entry for each shard
     rows = _laid_out(docs, plan, new_shards).drop("old_shard")
-    (rows if untouched else rows.where(F.col("shard").isin(affected))).write.partitionBy("shard").parquet(path)
+    (rows if untouched else rows.where(F.col("shard").isin(affected))).write.partitionBy("shard").parquet(
+        path, compression="zstd")
     return [number for number in affected if number < new_shards]
 
 
