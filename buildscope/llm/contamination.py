@@ -122,9 +122,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW)
     Null and empty texts are never contaminated, nor is anything if the
     benchmark is empty.
     """
-    bad = stored(contaminated_texts(docs, benchmark, size)
-                 .select(F.col("text_key").alias("_bad")), "contaminated")
-    return docs.join(small_or_shuffled(bad), text_key(docs["text"]) == F.col("_bad"), "left_anti")
+    bad = small_or_shuffled(stored(contaminated_texts(docs, benchmark, size).select("text_key"), "contaminated"))
+    return docs.join(bad, text_key(docs["text"]) == bad["text_key"], "left_anti")
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -132,14 +131,13 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW)
 
     Everything else of a text, and every other column, stays as it is.
     """
-    bad = stored(contaminated_texts(docs, benchmark, size)
-                 .select(F.col("text_key").alias("_bad"), F.col("hits").alias("_hits")), "contaminated")
+    bad = small_or_shuffled(stored(contaminated_texts(docs, benchmark, size).select("text_key", "hits"), "contaminated"))
     letters = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-    parts = F.regexp_extract_all("text", F.lit(f"([{letters}]*[^{letters}]+|[{letters}]+$)"), 1)
+    parts = F.regexp_extract_all(docs["text"], F.lit(f"([{letters}]*[^{letters}]+|[{letters}]+$)"), 1)
     clean = F.array_join(F.filter(parts, lambda part, i: ~F.exists(
-        "_hits", lambda hit: (i >= hit["at"]) & (i < hit["at"] + hit["length"]))), "")
-    joined = docs.join(small_or_shuffled(bad), text_key(docs["text"]) == F.col("_bad"), "left")
-    return joined.select(*[F.when(F.col("_bad").isNull(), docs[c]).otherwise(clean).alias(c)
+        bad["hits"], lambda hit: (i >= hit["at"]) & (i < hit["at"] + hit["length"]))), "")
+    joined = docs.join(bad, text_key(docs["text"]) == bad["text_key"], "left")
+    return joined.select(*[F.when(bad["text_key"].isNull(), docs[c]).otherwise(clean).alias(c)
                            if c == "text" else docs[c] for c in docs.columns])
 
 

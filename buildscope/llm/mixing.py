@@ -66,18 +66,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     total = sizes.agg(F.sum("bytes").alias("all_bytes")).crossJoin(
         shares.agg(F.sum("weight").alias("all_weight")))
     rates = stored(shares.crossJoin(F.broadcast(total)).select(
-        F.col("source").alias("_source"),
+        "source",
         F.arrow_udf(poisson_steps, "array<double>")(
             F.lit(size) * F.col("weight") / F.col("all_weight")
-            * F.col("all_bytes") / F.col("bytes")).alias("_steps")), "source-rates")
+            * F.col("all_bytes") / F.col("bytes")).alias("steps")), "source-rates")
     draw = _uniform(seed, "doc_id", "text")
-    copies = F.size(F.filter("_steps", lambda step: step < F.col("_draw")))
-    mixed = (docs.withColumn("_draw", draw)
-             .join(small_or_shuffled(rates), docs["source"].eqNullSafe(F.col("_source")))
-             .withColumn("_copies", copies).where("_copies > 0")
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-             .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "_draw", "_copy")))
-    return mixed.repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
+    copies = F.size(F.filter("steps", lambda step: step < F.col("draw")))
+    # the whole row in one column, so that no name of its columns can clash
+    mixed = (docs.select(F.struct("*").alias("row"), draw.alias("draw")).join(
+        small_or_shuffled(rates), F.col("row.source").eqNullSafe(F.col("source")))
+             .withColumn("copies", copies).where("copies > 0")
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+             .select("row", F.xxhash64(F.lit(seed + 1), "row.doc_id", "draw", "copy").alias("place")))
+    return mixed.repartition("place").sortWithinPartitions("place").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

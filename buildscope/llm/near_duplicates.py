@@ -208,12 +208,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     but for such repeats.
     """
     groups = near_duplicate_groups(docs, width, percent)
-    kept = groups.select(F.col("group_doc_id").alias("_doc_id"),
-                         F.col("group_text_hash").alias("_text_hash")).distinct()
-    return (docs.withColumn("_hash", F.xxhash64("text"))
-            .join(kept, F.col("_hash").eqNullSafe(F.col("_text_hash"))
-                  & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-            .dropDuplicates(["_doc_id", "_text_hash"]).select(*docs.columns))
+    kept = groups.select("group_doc_id", "group_text_hash").distinct()
+    # the whole row in one column, so that no name of its columns can clash
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+            .join(kept, F.col("text_hash").eqNullSafe(F.col("group_text_hash"))
+                  & F.col("row.doc_id").eqNullSafe(F.col("group_doc_id")))
+            .dropDuplicates(["group_doc_id", "group_text_hash"]).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -19,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from buildscope.llm.corpus import read_corpus, small_or_shuffled, stored
+from buildscope.llm.corpus import read_corpus, small_or_shuffled, stored, text_key
 from buildscope.llm.text import byte_values, mix64, powers, text_blocks
 
 LENGTH = 200
 #: Passage bytes that are sorted together.
 SORT_BYTES = 1 << 21
-#: Eight-byte keys of texts; up to so many rows go to every task.
+#: Keys of texts have 16 bytes; up to so many rows go to every task.
 BROADCAST_KEYS = 1_000_000
 _PAD = 8
 
@@ -170,9 +170,9 @@ def _cutter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             for row, _, data, offsets in text_blocks(batch.column("text")):
                 text, first, count, anchor, digest = anchored_passages(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_hash").take(pa.array(text + row)), pa.array(first.astype(np.int32)),
+                    [batch.column("text_key").take(pa.array(text + row)), pa.array(first.astype(np.int32)),
                      pa.array(count.astype(np.int32)), pa.array(anchor.view(np.int64)),
-                     pa.array(digest.view(np.int64))], names=["text_hash", "first", "windows", "anchor", "digest"])
+                     pa.array(digest.view(np.int64))], names=["text_key", "first", "windows", "anchor", "digest"])
     return cut
 
 
@@ -230,27 +230,27 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of each text without the byte strings that occur again anywhere.
 
     A byte of ``docs(text)`` goes if any string of ``length`` bytes over it also starts
-    elsewhere in the table, in the same text or another row's.  Returns text_hash
-    (xxhash64 of the text), spans (array of start, end: removed byte ranges) and kept
+    elsewhere in the table, in the same text or another row's.  Returns text_key
+    (see ``corpus.text_key``), spans (array of start, end: removed byte ranges) and kept
     (the other bytes), one row for each distinct text that loses something.  Null,
     empty and shorter texts lose nothing.
     """
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").where(F.octet_length("text") >= length)
+    texts = docs.select(text_key(F.col("text")).alias("text_key"), "text").where(F.octet_length("text") >= length)
     passages = stored(texts.mapInArrow(
-        _cutter(length), "text_hash long, first int, windows int, anchor long, digest long"), "passages")
+        _cutter(length), "text_key binary, first int, windows int, anchor long, digest long"), "passages")
     shared = passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     passages = stored(passages.join(shared, "anchor"), "shared-passages")
-    keys = stored(passages.select(F.col("text_hash").alias("key")).distinct(), "shared-texts")
-    bodies = stored(texts.join(small_or_shuffled(keys, BROADCAST_KEYS), F.col("text_hash") == F.col("key"), "left_semi")
-                    .select("text_hash", F.col("text").cast("binary").alias("body"))
-                    .dropDuplicates(["text_hash"]), "shared-bodies")
+    keys = stored(passages.select(F.col("text_key").alias("key")).distinct(), "shared-texts")
+    bodies = stored(texts.join(small_or_shuffled(keys, BROADCAST_KEYS), F.col("text_key") == F.col("key"), "left_semi")
+                    .select("text_key", F.col("text").cast("binary").alias("body"))
+                    .dropDuplicates(["text_key"]), "shared-bodies")
     kinds = stored(passages.groupBy("anchor", "digest", "windows").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_hash", "first")).alias("one")), "passage-kinds")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first")).alias("one")), "passage-kinds")
     unclear = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest")).where(
         "kinds > 1 AND rarest = 1").select("anchor")
-    cuts = (kinds.join(unclear, "anchor").groupBy("one.text_hash")
+    cuts = (kinds.join(unclear, "anchor").groupBy("one.text_key")
             .agg(F.collect_list(F.struct("anchor", "digest", "windows", "one.first")).alias("cuts")))
-    sorted_kinds = (bodies.join(cuts, "text_hash").select(F.explode(F.transform("cuts", lambda c: F.struct(
+    sorted_kinds = (bodies.join(cuts, "text_key").select(F.explode(F.transform("cuts", lambda c: F.struct(
         c["anchor"].alias("anchor"), c["digest"].alias("digest"), c["windows"].alias("windows"),
         F.substring("body", c["first"] + 1, c["windows"] + (length - 1)).alias("passage")))).alias("c"))
         .select("c.*").repartition("anchor").sortWithinPartitions("anchor")
@@ -259,11 +259,11 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     again = (kinds.where("n > 1").select("anchor", "digest", whole.alias("runs")).unionByName(
         sorted_kinds.join(kinds.where("n = 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
         .where(F.size("runs") > 0)))
-    found = (passages.join(again, ["anchor", "digest"]).groupBy("text_hash")
+    found = (passages.join(again, ["anchor", "digest"]).groupBy("text_key")
              .agg(F.collect_set(F.struct("first", "runs")).alias("found")))
-    return (bodies.join(found, "text_hash").select("text_hash", F.arrow_udf(
+    return (bodies.join(found, "text_key").select("text_key", F.arrow_udf(
         _remover(length), "kept binary, spans array<struct<start:int,end:int>>")("body", "found").alias("r"))
-        .select("text_hash", "r.spans", "r.kept"))
+        .select("text_key", "r.spans", "r.kept"))
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -274,21 +274,20 @@ def cut_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def decode(kept: pa.Array) -> pa.Array:
         return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
 
-    rest = repeated_bytes(docs, length).select(F.col("text_hash").alias("_hash"), F.arrow_udf(
-        decode, "string")("kept").alias("_kept"))
-    joined = docs.join(rest, F.xxhash64(docs["text"]) == F.col("_hash"), "left")
-    return joined.select(*[F.coalesce("_kept", docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    rest = repeated_bytes(docs, length).select("text_key", F.arrow_udf(decode, "string")("kept").alias("left"))
+    joined = docs.join(rest, text_key(docs["text"]) == rest["text_key"], "left")
+    return joined.select(*[F.coalesce(rest["left"], docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def repeated_bytes_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many bytes occur elsewhere and a digest of the others."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "text")
-    cut = repeated_bytes(docs).select("text_hash", F.size("spans").cast("long").alias("n_spans"), F.octet_length(
+    cut = repeated_bytes(docs).select("text_key", F.size("spans").cast("long").alias("n_spans"), F.octet_length(
         "kept").cast("long").alias("n_kept"), F.sha2("kept", 256).alias("kept_sha256"))
     body = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length(body).cast("long").alias(
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.octet_length(body).cast("long").alias(
         "n_bytes"), F.sha2(body, 256).alias("whole_sha256"))
-    return rows.join(cut, "text_hash", "left").select(
+    return rows.join(cut, "text_key", "left").select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))

@@ -79,6 +79,21 @@ def test_split_stars_lose_no_link(docs, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs, width=4).collect()} == whole
 
 
+def test_extra_columns_keep_their_names_and_values(spark, texts):
+    names = ["_copy", "_draw", "_place", "_source", "_steps", "_hash", "_doc_id", "_text_hash", "_bad", "_hits", "_kept",
+             "copy", "draw", "steps", "row", "text_hash", "text_key", "hits", "left", "kept", "number", "bytes", "place"]
+    rows = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    wide = rows.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names])
+    benchmark = spark.createDataFrame([(1, " ".join(texts[5].split()[10:25]))], "item_id long, text string")
+    for out in (mixing.mix_sources(wide, mixing.tempered_weights(mixing.source_sizes(wide))),
+                near_duplicates.drop_near_duplicates(wide), contamination.drop_contaminated(wide, benchmark),
+                contamination.cut_contaminated(wide, benchmark), suffixes.cut_repeated_bytes(wide, 40),
+                sharding.reshard(wide).drop("old_shard", "shard")):
+        assert out.columns == wide.columns
+        found = out.collect()
+        assert found and all(r[name] == f"{name}{r.doc_id}" for r in found for name in names)
+
+
 def test_bin_minima_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 1000).astype(np.uint64) * np.uint64(2)
