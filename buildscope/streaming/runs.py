@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from buildscope.functions import columns as C
 from buildscope.operators import outcomes as O
 from buildscope.session import new_work_dir
-from buildscope.sources.tables import read_stream, read_table
+from buildscope.sources.tables import read_table
 from buildscope.streaming import dashboard
-from buildscope.streaming.common import latest_rows, read_batches, run_available, write_batch
+from buildscope.streaming.common import latest_rows, read_batches, read_feed, run_available, write_batch
 
 
 def run_state_stream(spark: SparkSession, root: str, out: str | None = None,
-                     source: str | None = None, max_files: int | None = 1) -> DataFrame:
+                     source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the runs table current from the run event feed read as a stream.
 
     ``root`` holds the starting runs snapshot; ``source`` (default ``root``) holds the
@@ -39,7 +39,7 @@ def run_state_stream(spark: SparkSession, root: str, out: str | None = None,
         changed = near.join(states.select(F.col("run_id").alias("id")), "id", "left_semi")
         write_batch(O.apply_run_state(changed, states), f"{out}/runs", batch_id)
 
-    events = read_stream(spark, source or root, "run_events", max_files=max_files)
+    events = read_feed(spark, source or root, "run_events", max_files)
     run_available(O.run_event_state(events), handle, f"{out}/_checkpoint", "update")
     written = read_batches(spark, f"{out}/runs", keep_batch=True)
     if written is None:
@@ -49,11 +49,11 @@ def run_state_stream(spark: SparkSession, root: str, out: str | None = None,
 
 
 def run_event_windows(spark: SparkSession, root: str, out: str | None = None,
-                      max_files: int | None = 1) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Hourly counts of run state changes by kind, late rows included."""
     out = out or new_work_dir(spark, "run_event_windows")
     # the few events of one kind that a run has in an hour
-    counts = (read_stream(spark, root, "run_events", max_files=max_files)
+    counts = (read_feed(spark, root, "run_events", max_files)
               .groupBy(C.hour_of(F.col("ts")).alias("window_start"), "kind", "run_id")
               .agg(F.size(F.collect_set("seq")).alias("events")))
     run_available(counts, lambda batch, batch_id: write_batch(batch, f"{out}/counts", batch_id),

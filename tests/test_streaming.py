@@ -54,6 +54,24 @@ def test_ingest_push_stream(spark, sf001, tmp_path):
     assert same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
+def _in_small_files(root, table, folder, files=12):
+    _stage(root, table, folder, files, files)
+    return folder
+
+
+def _batches(folder):
+    return [name for name in os.listdir(folder) if name.startswith("batch_id=")]
+
+
+def test_pushes_in_many_small_files_make_one_batch(spark, sf001, tmp_path):
+    src, out = _in_small_files(sf001, "deliveries", str(tmp_path / "src")), str(tmp_path / "out")
+    got = rows_of_spark(feeds.ingest_push_stream(spark, sf001, out=out, source=src))
+    assert len(_batches(f"{out}/result")) == 1
+    by_file = feeds.ingest_push_stream(spark, sf001, out=str(tmp_path / "by_file"), source=src, max_files=3)
+    assert len(_batches(str(tmp_path / "by_file" / "result"))) == 4
+    assert same_rows(got, rows_of_spark(by_file))
+
+
 def test_failure_alert_stream(spark, sf001, tmp_path):
     got = _twice(tmp_path, sf001, ["run_events", "step_events"],
                  lambda s, o: feeds.failure_alert_stream(spark, sf001, out=o, source=s))
