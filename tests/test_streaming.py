@@ -95,6 +95,23 @@ def test_run_stream_state_reopens(spark, tmp_path):
     assert got == {1: (1, True), 2: (1, False), 3: (1, False)}
 
 
+def test_run_state_goes_on_over_batches(spark, tmp_path):
+    from buildscope.operators.logs import END_MARKER, envelope_value
+    from pyspark.sql import functions as F
+    t = [dt.datetime(2024, 3, 25, 10, m) for m in range(3)]
+    channel, out = str(tmp_path / "channel"), str(tmp_path / "s")
+    # made-up messages; run 2 goes on after its end marker, run 3 has a line without text
+    for part in ([(1, "a", t[0]), (2, "a", t[0]), (2, END_MARKER, t[1]), (3, None, t[0])],
+                 [(1, END_MARKER, t[1]), (2, "late", t[2])]):
+        df = spark.createDataFrame(part, "run_id long, line string, ts timestamp_ntz")
+        (df.select(F.lit(None).cast("long").alias("id"), F.lit("k").alias("key"),
+                   envelope_value(F.col("run_id"), F.col("line"), F.col("ts")).alias("value"))
+         .repartition(4).write.mode("append").parquet(channel))
+        states = feeds.run_stream_state(spark, channel, out=out)
+    assert {r.run_id: (r.lines, r.done) for r in states.collect()} == {1: (1, True), 2: (2, False), 3: (1, False)}
+    assert len(_batches(f"{out}/states")) == 2
+
+
 def test_run_stream_state_matches_tables(spark, sf001, tmp_path):
     import collections
     from buildscope.plans import channel
