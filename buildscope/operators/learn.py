@@ -15,10 +15,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from buildscope.functions import columns as C
 from buildscope.operators.sequence import hour_block, running_last, running_sums
+from buildscope.session import new_work_dir
 
 TRAIN_BEFORE = "2024-03-11 00:00:00"
 SCORE_UNTIL = "2024-03-25 00:00:00"
@@ -112,21 +113,30 @@ def _split(runs: DataFrame):
     return train, score
 
 
+def _examples(runs: DataFrame, label: Column, features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Labelled runs with their features, to train on and to score.
+
+    They are written once and read back: training makes hundreds of short passes, and each
+    would otherwise send the whole plan of the features to every task.
+    """
+    train, score = _split(runs)
+    labels = [part.select(F.col("id").alias("run_id"), label.alias("label"), F.lit(known).alias("known"))
+              for part, known in ((train, True), (score, False))]
+    path = new_work_dir(runs.sparkSession, "examples")
+    labels[0].unionByName(labels[1]).join(features, "run_id").write.parquet(path)
+    examples = runs.sparkSession.read.parquet(path)
+    return examples.where("known"), examples.where("NOT known")
+
+
 def predict_run_failure(runs: DataFrame, pipelines: DataFrame, steps: DataFrame) -> DataFrame:
     """p_failed for runs triggered in the scoring window, from a logistic model
     trained on earlier runs."""
-    feats = trigger_features(runs, pipelines, steps).cache()
-    train, score = _split(runs)
-
-    def lab(df):
-        return df.select(F.col("id").alias("run_id"),
-                         (F.col("status") == "failed").cast("double").alias("label"))
-    tr = lab(train).join(feats, "run_id")
-    sc = lab(score).join(feats, "run_id")
+    train, score = _examples(runs, (F.col("status") == "failed").cast("double"),
+                             trigger_features(runs, pipelines, steps))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FAILURE_FEATURES, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(maxIter=50, regParam=0.01)]).fit(tr)
-    return model.transform(sc).select(
+        LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
+    return model.transform(score).select(
         "run_id", vector_to_array("probability")[1].alias("p_failed"))
 
 
@@ -144,22 +154,16 @@ def forecast_run_duration(runs: DataFrame, pipelines: DataFrame, steps: DataFram
     back to the training median when there is no history.
     """
     fin = runs.filter(F.col("completed_at").isNotNull())
-    train, score = _split(fin)
     secs = C.duration_seconds("triggered_at", "completed_at")
     lsecs = F.log1p(F.greatest(secs, F.lit(0.0)))
-    median = train.select(F.percentile_approx(lsecs, 0.5, 10000).alias("m"))
+    median = _split(fin)[0].select(F.percentile_approx(lsecs, 0.5, 10000).alias("m"))
     feats = (trigger_features(runs, pipelines, steps).crossJoin(median)
              .withColumn("f_pipe_log_filled", F.coalesce("f_pipe_mean_log", "m"))
-             .withColumn("f_actor_log_filled", F.coalesce("f_actor_mean_log", "m"))
-             .cache())
-
-    def lab(df):
-        return df.select(F.col("id").alias("run_id"), lsecs.alias("label"))
-    tr = lab(train).join(feats, "run_id")
-    sc = lab(score).join(feats, "run_id")
+             .withColumn("f_actor_log_filled", F.coalesce("f_actor_mean_log", "m")))
+    train, score = _examples(fin, lsecs, feats)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features", handleInvalid="keep"),
         GBTRegressor(lossType="absolute", maxIter=60, maxDepth=3, stepSize=0.05,
-                     minInstancesPerNode=10, seed=7)]).fit(tr)
-    return model.transform(sc).select(
+                     minInstancesPerNode=10, seed=7)]).fit(train)
+    return model.transform(score).select(
         "run_id", F.expm1(F.col("prediction")).alias("predicted_seconds"))

@@ -4,6 +4,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from buildscope.functions.columns import duration_seconds
+from buildscope.operators import learn as L
 from buildscope.plans import learn as P
 
 
@@ -31,3 +32,22 @@ def test_duration_beats_median(spark, sf001):
     model, base = j.select(F.avg(F.abs(F.col("predicted_seconds") - F.col("y"))),
                            F.avg(F.abs(F.lit(median) - F.col("y")))).first()
     assert model < base
+
+
+def test_models_train_on_stored_examples(spark, sf001, monkeypatch):
+    seen = []
+
+    def fit(pipeline, examples):
+        seen.append(examples)
+        raise InterruptedError
+
+    monkeypatch.setattr(L.Pipeline, "fit", fit)
+    for job in (P.predict_run_failure, P.forecast_run_duration):
+        try:
+            job(spark, sf001)
+        except InterruptedError:
+            pass
+    for examples in seen:
+        plan = examples._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Window" not in plan and examples.count() > 0
+    assert len(seen) == 2
