@@ -72,6 +72,20 @@ def test_pushes_in_many_small_files_make_one_batch(spark, sf001, tmp_path):
     assert same_rows(got, rows_of_spark(by_file))
 
 
+def test_events_of_a_batch_take_one_file_for_each_block(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for table in ("run_events", "step_events"):
+        _in_small_files(sf001, table, src)
+    got = rows_of_spark(feeds.failure_alert_stream(spark, sf001, out=out, source=src))
+    for table in ("run_events", "step_events"):
+        assert _batches(f"{out}/{table}") == ["batch_id=0"]
+        for folder, _, files in os.walk(f"{out}/{table}"):
+            assert len([f for f in files if f.endswith(".parquet")]) == ("run_block=" in folder)
+    by_file = feeds.failure_alert_stream(spark, sf001, out=str(tmp_path / "by_file"), source=src, max_files=3)
+    assert len(_batches(str(tmp_path / "by_file" / "outbox"))) == 4
+    assert same_rows(got, rows_of_spark(by_file))
+
+
 def test_failure_alert_stream(spark, sf001, tmp_path):
     got = _twice(tmp_path, sf001, ["run_events", "step_events"],
                  lambda s, o: feeds.failure_alert_stream(spark, sf001, out=o, source=s))
