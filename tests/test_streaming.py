@@ -72,6 +72,15 @@ def test_pushes_in_many_small_files_make_one_batch(spark, sf001, tmp_path):
     assert same_rows(got, rows_of_spark(by_file))
 
 
+def test_chunks_in_many_small_files_make_one_batch(spark, sf001, tmp_path):
+    src, out = _in_small_files(sf001, "output_chunks", str(tmp_path / "src")), str(tmp_path / "out")
+    got = rows_of_spark(feeds.log_ingest_stream(spark, sf001, out=out, source=src))
+    assert len(_batches(f"{out}/appended")) == 1
+    by_file = feeds.log_ingest_stream(spark, sf001, out=str(tmp_path / "by_file"), source=src, max_files=3)
+    assert len(_batches(str(tmp_path / "by_file" / "appended"))) == 4
+    assert same_rows(got, rows_of_spark(by_file))
+
+
 def test_events_of_a_batch_take_one_file_for_each_block(spark, sf001, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     for table in ("run_events", "step_events"):
