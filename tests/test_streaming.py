@@ -200,6 +200,18 @@ def test_tail_runs_keeps_output_lines(spark, sf001, tmp_path):
     assert got == want
 
 
+def test_logs_in_many_small_files_are_followed_in_one_batch(spark, tmp_path):
+    from buildscope.plans import channel
+    t = dt.datetime(2024, 3, 25, 10, 0)
+    lines = [(i, i % 3, None, f"line {i}", t) for i in range(600)]  # made-up output
+    spark.createDataFrame(lines, schemas.LOGS).repartition(150).write.parquet(str(tmp_path / "root" / "logs"))
+    out = str(tmp_path / "t")
+    got = channel.tail_runs(spark, str(tmp_path / "root"), [1], out=out)
+    assert sorted(r.line for r in got.collect()) == sorted(line[3] for line in lines if line[1] == 1)
+    for stream in ("channel", "tail"):
+        assert [n for n in os.listdir(f"{out}/{stream}/_checkpoint/commits") if n.isdigit()] == ["0"]
+
+
 def test_rows_that_come_again_in_a_later_batch_count_once(spark, tmp_path):
     t = dt.datetime(2024, 3, 25, 10, 0)
     rows = [(i, 1, None, "stdout", f"line {i}\nmore\n", t) for i in range(1, 7)]  # made-up output
