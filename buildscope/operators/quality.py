@@ -7,6 +7,8 @@ checks are unioned into one result of (table_name, rule, id).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 # Declared NOT NULL columns per table (besides the primary key).
@@ -41,6 +43,23 @@ FOREIGN_KEYS = [
 ]
 
 
+#: Rows of a table whose ids one task compares.
+TASK_ROWS = 1 << 20
+
+
+def _spread_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The non-null ids of each table, equal ones together, in tasks of about ``TASK_ROWS``.
+
+    Ids compress so well that tasks sized by shuffled bytes would hold many millions.
+    """
+    counts = [df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+              for name, df in tables.items()]
+    rows = {r["name"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    ids = {name: df.where("id IS NOT NULL").select("id") for name, df in tables.items()}
+    return {name: df.repartition(rows[name] // TASK_ROWS + 1, "id") if rows[name] > TASK_ROWS else df
+            for name, df in ids.items()}
+
+
 def _tag(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                      F.col("id").cast("long").alias("id"))
@@ -67,16 +86,18 @@ def _null_breaches(df: DataFrame, name: str) -> DataFrame:
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, rule, id) breach over the seven stored tables."""
     parts: list[DataFrame] = []
+    spread = _spread_ids(tables)
     for name, df in tables.items():
         parts.append(_null_breaches(df, name))
-        ids = df.where("id IS NOT NULL").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        ids = spread[name].groupBy("id").agg(F.count(F.lit(1)).alias("n"))
         parts.append(_tag(ids.where("n > 1"), name, "pk"))
         for cols in UNIQUE.get(name, []):
             parts.append(_tag(_repeated(df.select("id", *cols), cols), name,
                               "unique:" + "+".join(cols)))
     for table, col, parent in FOREIGN_KEYS:
         child = tables[table].select("id", col).filter(F.col(col).isNotNull())
-        keys = tables[parent].select(F.col("id").alias(col)).filter(F.col(col).isNotNull())
+        # only the parents' ids are hashed; the children, of any number, pass by
+        keys = tables[parent].select(F.col("id").alias(col)).filter(F.col(col).isNotNull()).hint("shuffle_hash")
         parts.append(_tag(child.join(keys, col, "left_anti"), table, f"fk:{col}"))
     out = parts[0]
     for p in parts[1:]:

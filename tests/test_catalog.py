@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+from buildscope import schemas
 from buildscope.operators import catalog as K
 
 INTEGRATIONS = ("id long, user_id long, github_user_id long, github_login string, "
@@ -142,3 +143,13 @@ def test_connect_repos_binds_pipelines(spark, tmp_path):
     made = H.manual_runs(spark, str(root), requests, out=str(tmp_path / "m")).collect()
     assert [(r.run_id, r.pipeline_id, r.commit_sha, r.triggered_by, r.status) for r in made] == \
         [(51, 3, "manual", "manual", "pending")]
+
+
+def test_ids_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    from buildscope.operators import quality
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    tables = {name: spark.createDataFrame([], schema) for name, schema in schemas.STORED_TABLES.items()}
+    ids = [*range(1000), 7, 7]
+    tables["runs"] = spark.createDataFrame([(i, None, "c", "success", None, None, "ann") for i in ids], schemas.RUNS)
+    assert quality._spread_ids(tables)["runs"].rdd.getNumPartitions() == 11
+    assert [tuple(r) for r in quality.constraint_violations(tables).collect()] == [("runs", "pk", 7)]
