@@ -17,6 +17,10 @@ from buildscope.sources.tables import read_table
 
 IMPORTED = ("runs", "steps", "logs")
 
+#: Archived lines that one task sorts, in bytes; each line counts for its text and ``LINE_BYTES`` more.
+TASK_BYTES = 64 << 20
+LINE_BYTES = 64
+
 
 def _added(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
     """Rows of table ``name`` that all finished versions under ``store`` added."""
@@ -107,15 +111,17 @@ def archive_logs(spark: SparkSession, root: str, store: str | None = None,
     ended = read_table(spark, root, "runs").where(
         F.col("status").isin("success", "failed") & (F.col("completed_at") < F.to_timestamp_ntz(F.lit(before)))).select(
         F.col("id").alias("run_id"), "completed_at")
-    lines = logs.join(ended.select("run_id"), "run_id", "left_semi").select(*logs.columns)
+    # only the run ids are hashed, so no task sorts lines to find their run
+    lines = logs.join(ended.select("run_id").hint("shuffle_hash"), "run_id", "left_semi").select(*logs.columns)
     moved = lines.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line")).cast("long").alias("bytes"),
         F.min("id").alias("first_log_id"), F.max("id").alias("last_log_id"))
     report = write_result(spark, ended.join(moved, "run_id").select("run_id", "completed_at", *moved.columns[1:]), "moved-runs")
-    if report.isEmpty():
+    size = report.agg(F.sum(F.col("bytes") + LINE_BYTES * F.col("lines"))).first()[0]
+    if size is None:
         return report
-    write_version(lines.repartitionByRange("run_id", "id").sortWithinPartitions("run_id", "id"), store, "archive", version)
-    write_version(logs.join(report.select("run_id"), "run_id", "left_anti").select(*logs.columns), store, "logs", version)
+    write_version(lines.repartitionByRange(size // TASK_BYTES + 1, "run_id", "id").sortWithinPartitions("run_id", "id"), store, "archive", version)
+    write_version(logs.join(report.select("run_id").hint("shuffle_hash"), "run_id", "left_anti").select(*logs.columns), store, "logs", version)
     return spark.read.parquet(write_version(report, store, "report", version))
 
 

@@ -6,7 +6,9 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from buildscope import schemas
 from buildscope.operators import catalog as K
 from buildscope.plans import catalog, transfer
 from buildscope.sources.tables import read_table
@@ -110,3 +112,15 @@ def test_listings_are_compared_with_the_newest_whole_fetch(spark, sf001, odd, tm
     assert all(after[i] == row[1:] for i, row in want.items() if row[0] == "changed")
     assert K.newest_fetches(read_table(spark, root, "listing_pages"))[1].count() == spark.read.parquet(
         str(tmp_path / "incomplete_fetches")).count()
+
+
+def test_archived_lines_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transfer, "TASK_BYTES", 5000)
+    t, root, store = dt.datetime(2024, 1, 1), str(tmp_path / "root"), str(tmp_path / "store")
+    spark.createDataFrame([(r, 1, "c", "success", t, t, "ann") for r in range(4)], schemas.RUNS).write.parquet(f"{root}/runs")
+    lines = [(i, i % 5, None, "made-up line", t) for i in range(1000)]
+    spark.createDataFrame(lines, schemas.LOGS).write.parquet(f"{root}/logs")
+    assert sum(r.lines for r in transfer.archive_logs(spark, root, store).collect()) == 800
+    files = [r[0] for r in transfer.archived_logs(spark, store).groupBy(F.input_file_name()).count().select("count").collect()]
+    assert sum(files) == 800 and max(files) < 200
+    assert transfer.current_logs(spark, root, store).count() == 200
