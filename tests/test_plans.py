@@ -1,5 +1,8 @@
 """Physical plan shapes: pushdown, bounded top-k, no Python outside config parsing."""
 
+from pyspark.sql import functions as F
+
+from buildscope.operators.logs import log_ids, split_log_lines
 from buildscope.plans import history, logs, metrics, outcomes
 
 
@@ -29,3 +32,12 @@ def test_no_python_in_hot_paths(spark, sf001):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ArrowEvalPython" in _plan(outcomes.parse_configs(spark, sf001))
+
+
+def test_lines_are_not_broadcast_to_get_their_ids(spark):
+    chunks = spark.range(3).selectExpr(  # made-up output
+        "id AS seq", "id AS run_id", "id AS step_id", "'stdout' AS stream", "'a\\nb' AS chunk",
+        "timestamp_ntz'2024-03-25 10:00:00' AS ts")
+    lines = log_ids(split_log_lines(chunks), spark.range(7, 8).select(F.col("id").alias("_base")))
+    assert "SortMergeJoin [seq" in _plan(lines)
+    assert [r.id for r in lines.orderBy("seq", "pos").collect()] == list(range(8, 14))
